@@ -144,6 +144,6 @@ def group_stats_per_row(df: DataFrame, keys: list[str], aggs: dict[str, Column])
     table when its measured size is small.
     """
     stats = df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
-    return df.join(stats, [df[k].eqNullSafe(stats[k]) for k in keys]).select(
-        *[df[c] for c in df.columns], *[stats[n] for n in aggs]
-    )
+    stats = stats.select(*[F.col(k).alias(f"__g_{k}") for k in keys], *aggs)
+    cond = [df[k].eqNullSafe(stats[f"__g_{k}"]) for k in keys]
+    return df.join(stats, cond).select(*[df[c] for c in df.columns], *[stats[n] for n in aggs])
