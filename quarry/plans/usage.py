@@ -15,7 +15,9 @@ from quarry.operators.aggregates import arg_extrema, describe_column
 from quarry.operators.windows import moving_frame, running_sum_chunked
 from quarry.sources.tables import load_table
 
-USAGE_ORDER = [F.col("event_date"), F.col("duration").asc_nulls_first()]
+def usage_order() -> list:
+    """Row order within a product: date, then duration ascending with nulls first."""
+    return [F.col("event_date"), F.col("duration").asc_nulls_first()]
 
 
 def _usage(spark, data_dir):
@@ -25,7 +27,7 @@ def _usage(spark, data_dir):
 def usage_running_total(usage: DataFrame) -> DataFrame:
     """Running total of non-null durations per product in (date, duration) order."""
     rows = usage.select("product_code", "event_date", "duration")
-    out = running_sum_chunked(rows, ["product_code"], "event_date", USAGE_ORDER, "duration", "running_total")
+    out = running_sum_chunked(rows, ["product_code"], "event_date", usage_order(), "duration", "running_total")
     return out.select("product_code", "event_date", "duration", "running_total")
 
 
@@ -44,7 +46,7 @@ FROM product_usage
 def usage_moving_average(usage: DataFrame, before: int = 2, after: int = 2) -> DataFrame:
     """Centred moving mean of non-null durations over rows -before..+after per product."""
     rows = usage.select("product_code", "event_date", "duration")
-    return moving_frame(rows, ["product_code"], USAGE_ORDER, "duration", before, after, "moving_avg")
+    return moving_frame(rows, ["product_code"], usage_order(), "duration", before, after, "moving_avg")
 
 
 def usage_moving_average_job(spark, data_dir):

@@ -61,3 +61,21 @@ def sql_over_global_view(spark: SparkSession, df: DataFrame, view: str, query: s
     """SQL over a view visible to every session of the application (``global_temp``)."""
     df.createOrReplaceGlobalTempView(view)
     return spark.sql(query.replace("{view}", f"global_temp.{view}"))
+
+
+def point_table_at(spark: SparkSession, df: DataFrame, table: str, base_path: str) -> None:
+    """Write ``df`` as a new version folder under ``base_path`` and point ``table`` at it.
+
+    Used for small keyed tables that are rewritten by a merge (offsets, latest state):
+    readers of the old version are not disturbed, and the table switches in one
+    catalog operation once the new version is completely written.
+    """
+    import uuid
+
+    version = f"{base_path}/v-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} ({ddl_columns(df.schema)}) USING parquet LOCATION '{version}'")
