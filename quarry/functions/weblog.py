@@ -45,35 +45,56 @@ def classify_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
 
     A line parses when, without trailing white space, it has exactly 6 ``|`` fields:
     time (14 digits, valid UTC time), valid IPv4, url, 3-digit status, bytes (digits or
-    ``-``) and agent (null when ``-`` or empty).
+    ``-``) and agent (null when ``-`` or empty).  Trailing white space can only touch the
+    last field, so the line is split as is and only that field is trimmed.
+
+    The work is staged in projections (split once, then the IPv4 parts once, then the
+    typed values) because conditional expressions are not shared by Spark's
+    common-subexpression elimination; each stage is referenced several times by the
+    next, so the optimizer keeps the stages apart and evaluates each piece once per row.
+    Consumers should aggregate on ``reject_reason IS NULL`` rather than filter early,
+    since a filter would be pushed below the stages.
     """
     line = F.col(line_col)
-    f = pipe_fields(rtrim_ws(line))
-    t, ip, url, status, nbytes, agent = (F.get(f, i) for i in range(6))
-    request_time = compact_time(t)
-    ip_num = ipv4_number(ip)
-    status_ok = status.rlike("^[0-9]{3}\\z")
-    bytes_ok = nbytes.rlike("^[0-9]+\\z") | (nbytes == "-")
-    reason = (
-        F.when(line.isNull() | (rtrim_ws(line) == ""), F.lit("empty"))
-        .when(F.size(f) != 6, F.lit("field_count"))
-        .when(request_time.isNull(), F.lit("bad_time"))
-        .when(ip_num.isNull(), F.lit("bad_ip"))
-        .when(~status_ok, F.lit("bad_status"))
-        .when(~bytes_ok, F.lit("bad_bytes"))
+    s1 = lines.select("*", pipe_fields(line).alias("__f"))
+    f = F.col("__f")
+    s2 = s1.select(
+        "*",
+        F.size(f).alias("__n"),
+        F.get(f, 0).alias("__t"),
+        F.get(f, 1).alias("ip"),
+        F.get(f, 2).alias("url"),
+        F.get(f, 3).alias("__status"),
+        F.get(f, 4).alias("__bytes"),
+        rtrim_ws(F.get(f, 5)).alias("__agent"),
+        F.split(F.get(f, 1), "\\.").alias("__oct"),
     )
-    return lines.select(
+    octets = [F.get(F.col("__oct"), i).try_cast("long") for i in range(4)]
+    in_range = octets[0] <= 255
+    for o in octets[1:]:
+        in_range = in_range & (o <= 255)
+    number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
+    st, nb = F.col("__status"), F.col("__bytes")
+    s3 = s2.select(
         "*",
-        request_time.alias("request_time"),
-        ip.alias("ip"),
-        ip_num.alias("ip_num"),
-        url.alias("url"),
-        url_host(url).alias("host"),
-        F.when(status_ok, status.cast("int")).alias("status"),
-        F.when(nbytes.rlike("^[0-9]+\\z"), nbytes.try_cast("bigint")).alias("bytes"),
-        F.when(agent.isin("-", ""), F.lit(None)).otherwise(agent).alias("agent"),
-        reason.alias("reject_reason"),
+        compact_time(F.col("__t")).alias("request_time"),
+        F.when(F.col("ip").rlike(IPV4_SHAPE) & in_range, number).alias("ip_num"),
+        url_host(F.col("url")).alias("host"),
+        F.when(st.rlike("^[0-9]{3}\\z"), st.cast("int")).alias("status"),
+        F.when(nb.rlike("^[0-9]+\\z"), nb.try_cast("bigint")).alias("bytes"),
+        F.when(F.col("__agent").isin("-", ""), F.lit(None)).otherwise(F.col("__agent")).alias("agent"),
+        (nb.rlike("^[0-9]+\\z") | (nb == "-")).alias("__bytes_ok"),
+    )
+    reason = (
+        F.when(line.isNull() | (rtrim_ws(line) == ""), F.lit("empty"))
+        .when(F.col("__n") != 6, F.lit("field_count"))
+        .when(F.col("request_time").isNull(), F.lit("bad_time"))
+        .when(F.col("ip_num").isNull(), F.lit("bad_ip"))
+        .when(F.col("status").isNull(), F.lit("bad_status"))
+        .when(~F.coalesce(F.col("__bytes_ok"), F.lit(False)), F.lit("bad_bytes"))
     )
+    out = s3.select("*", reason.alias("reject_reason"))
+    return out.drop("__f", "__n", "__t", "__status", "__bytes", "__agent", "__oct", "__bytes_ok")
 
 
 def parsed_requests(classified: DataFrame) -> DataFrame:

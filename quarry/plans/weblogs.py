@@ -15,7 +15,6 @@ from quarry.functions.weblog import (
     ACCESS_COLUMNS,
     classify_access_lines,
     ipv4_number,
-    parsed_requests,
     pipe_fields,
     url_host,
 )
@@ -228,16 +227,21 @@ FROM h ORDER BY hits DESC, url LIMIT 3
 
 # ---------------------------------------------------------------- status classes
 def status_by_host(lines: DataFrame) -> DataFrame:
-    """Per host, parsed lines by status class; a class with no line is null, not 0."""
-    p = parsed_requests(classify_access_lines(lines))
+    """Per host, parsed lines by status class; a class with no line is null, not 0.
+
+    Rows are aggregated with the parse outcome as a condition (no early filter), and
+    hosts seen only on rejected lines are dropped after the aggregation.
+    """
+    c = classify_access_lines(lines)
+    ok = F.col("reject_reason").isNull()
 
     def klass(lo):
-        return F.sum(F.when(F.col("status").between(lo, lo + 99), F.lit(1)))
+        return F.sum(F.when(ok & F.col("status").between(lo, lo + 99), F.lit(1)))
 
-    return p.groupBy("host").agg(
+    return c.groupBy("host").agg(
         klass(200).alias("ok_2xx"), klass(300).alias("redirect_3xx"),
-        klass(400).alias("client_4xx"), klass(500).alias("server_5xx"),
-    )
+        klass(400).alias("client_4xx"), klass(500).alias("server_5xx"), F.count_if(ok).alias("__parsed"),
+    ).where(F.col("__parsed") > 0).drop("__parsed")
 
 
 def status_by_host_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,9 +260,10 @@ FROM parsed_access GROUP BY host
 
 def server_error_share(lines: DataFrame) -> DataFrame:
     """Parsed lines, those with status 500-599, and their share (null when none parsed)."""
-    p = parsed_requests(classify_access_lines(lines))
-    return p.agg(
-        F.count("*").alias("parsed"), F.count_if(F.col("status").between(500, 599)).alias("errors")
+    c = classify_access_lines(lines)
+    ok = F.col("reject_reason").isNull()
+    return c.agg(
+        F.count_if(ok).alias("parsed"), F.count_if(ok & F.col("status").between(500, 599)).alias("errors")
     ).withColumn("share", F.try_divide(F.col("errors").cast("double"), F.col("parsed")))
 
 
@@ -279,10 +284,13 @@ def host_bytes_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     ``percentile_approx`` keeps a fixed-size sketch per host (rank error at most
     ``n / accuracy``) that merges map-side, so a hot host needs no more memory.
     """
-    p = parsed_requests(classify_access_lines(lines)).where(F.col("bytes").isNotNull() & F.col("host").isNotNull())
-    q = F.percentile_approx("bytes", [0.5, 0.95], accuracy)
-    return p.groupBy("host").agg(F.count("*").alias("n"), q.alias("q")).select(
-        "host", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
+    c = classify_access_lines(lines)
+    b = F.when(F.col("reject_reason").isNull(), F.col("bytes"))
+    q = F.percentile_approx(b, [0.5, 0.95], accuracy)
+    return (
+        c.groupBy("host").agg(F.count(b).alias("n"), q.alias("q"))
+        .where(F.col("host").isNotNull() & (F.col("n") > 0))
+        .select("host", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
     )
 
 
