@@ -39,10 +39,19 @@ def insert_into_table(df: DataFrame, table: str, overwrite: bool = False) -> Non
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
 
-    Re-running a load for the same partitions replaces them instead of doubling rows.
+    Re-running a load for the same partitions replaces them instead of doubling rows,
+    and leaves every other partition alone.  ``insertInto`` reads the overwrite mode
+    from the session, so it is switched to dynamic for this write only.
     """
-    target_cols = df.sparkSession.table(table).columns
-    df.select(*target_cols).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    spark = df.sparkSession
+    target_cols = spark.table(table).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*target_cols).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def sql_over_view(spark: SparkSession, df: DataFrame, view: str, query: str, replace: bool = True) -> DataFrame:
