@@ -381,3 +381,16 @@ SELECT phone, station_id, time, status FROM (
     AND try_strptime(CAST(time AS VARCHAR), '%Y%m%d%H%M%S') IS NOT NULL)
 WHERE rn = 1
 """
+
+
+def station_rejects_job(spark, data_dir):
+    return station_rejects(_stations_log(spark, data_dir))
+
+
+STATION_REJECTS_SQL = """
+SELECT phone, time, station_id, status,
+       CASE WHEN status IS NULL OR status NOT IN ('1', '0') THEN 'bad_status' ELSE 'bad_time' END AS reason
+FROM station_log
+WHERE status IS NULL OR status NOT IN ('1', '0') OR NOT regexp_full_match(CAST(time AS VARCHAR), '[0-9]{14}')
+   OR try_strptime(CAST(time AS VARCHAR), '%Y%m%d%H%M%S') IS NULL
+"""

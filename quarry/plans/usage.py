@@ -163,3 +163,12 @@ SELECT m.product_code, mx AS max_duration,
        (SELECT min(event_date) FROM product_usage u WHERE u.product_code = m.product_code AND u.duration = mn) AS min_date
 FROM m
 """
+
+
+def usage_pivot_job(spark, data_dir):
+    return usage_pivot(_usage(spark, data_dir))
+
+
+USAGE_PIVOT_SQL = "PIVOT (SELECT product_code, strftime(event_date, '%Y-%m-%d') AS day, duration FROM product_usage) " \
+    "ON day IN (" + ", ".join(
+        f"'{d}'" for d in month_days(2024, 3)) + ") USING coalesce(sum(duration), 0.0) GROUP BY product_code"

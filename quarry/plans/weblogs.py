@@ -34,15 +34,15 @@ access_parts AS (
   FROM access_fields),
 parsed_access AS (
   SELECT try_strptime(t, '%Y%m%d%H%M%S') AS request_time, ip,
-         CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
-           + CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + CAST(string_split(ip, '.')[4] AS BIGINT) AS ip_num,
+         TRY_CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + TRY_CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
+           + TRY_CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + TRY_CAST(string_split(ip, '.')[4] AS BIGINT) AS ip_num,
          url, nullif(lower(regexp_extract(url, '://([^/?#:]*)', 1)), '') AS host,
          CAST(status AS INTEGER) AS status,
          CASE WHEN bytes = '-' THEN NULL ELSE TRY_CAST(bytes AS BIGINT) END AS bytes,
          CASE WHEN agent IN ('-', '') THEN NULL ELSE agent END AS agent
   FROM access_parts
   WHERE n = 6 AND regexp_full_match(t, '[0-9]{14}') AND try_strptime(t, '%Y%m%d%H%M%S') IS NOT NULL
-    AND ip_shape AND list_bool_and([CAST(x AS INTEGER) <= 255 FOR x IN string_split(ip, '.')])
+    AND ip_shape AND list_bool_and([TRY_CAST(x AS INTEGER) <= 255 FOR x IN string_split(ip, '.')])
     AND regexp_full_match(status, '[0-9]{3}') AND regexp_full_match(bytes, '[0-9]+|-'))
 """
 
@@ -133,10 +133,10 @@ def ip_to_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IP_TO_REGION_SQL = r"""
 WITH l AS (SELECT string_split(line, '|')[2] AS ip FROM access_log),
-v AS (SELECT ip, CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
-           + CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + CAST(string_split(ip, '.')[4] AS BIGINT) AS ip_num
+v AS (SELECT ip, TRY_CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + TRY_CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
+           + TRY_CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + TRY_CAST(string_split(ip, '.')[4] AS BIGINT) AS ip_num
       FROM l WHERE regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
-        AND list_bool_and([CAST(x AS INTEGER) <= 255 FOR x IN string_split(ip, '.')]))
+        AND list_bool_and([TRY_CAST(x AS INTEGER) <= 255 FOR x IN string_split(ip, '.')]))
 SELECT v.ip, v.ip_num, r.province, r.city FROM v LEFT JOIN ip_ranges r ON v.ip_num BETWEEN r.start_num AND r.end_num
 """
 
@@ -159,9 +159,9 @@ def visits_by_ip_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
 VISITS_BY_IP_REGION_SQL = r"""
 WITH l AS (SELECT string_split(line, '|') AS f FROM access_log),
 v AS (SELECT CASE WHEN regexp_full_match(f[2], '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
-                   AND list_bool_and([CAST(x AS INTEGER) <= 255 FOR x IN string_split(f[2], '.')])
-              THEN CAST(string_split(f[2], '.')[1] AS BIGINT) * 16777216 + CAST(string_split(f[2], '.')[2] AS BIGINT) * 65536
-                 + CAST(string_split(f[2], '.')[3] AS BIGINT) * 256 + CAST(string_split(f[2], '.')[4] AS BIGINT) END AS ip_num
+                   AND list_bool_and([TRY_CAST(x AS INTEGER) <= 255 FOR x IN string_split(f[2], '.')])
+              THEN TRY_CAST(string_split(f[2], '.')[1] AS BIGINT) * 16777216 + TRY_CAST(string_split(f[2], '.')[2] AS BIGINT) * 65536
+                 + TRY_CAST(string_split(f[2], '.')[3] AS BIGINT) * 256 + TRY_CAST(string_split(f[2], '.')[4] AS BIGINT) END AS ip_num
       FROM l WHERE len(f) >= 2)
 SELECT r.province, CAST(count(*) AS BIGINT) AS requests
 FROM v LEFT JOIN ip_ranges r ON v.ip_num BETWEEN r.start_num AND r.end_num GROUP BY r.province
@@ -296,3 +296,27 @@ def host_bytes_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def host_bytes_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_bytes_quantiles(_lines(spark, data_dir))
+
+
+def access_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the access-log parser rejects, each with the first rule it fails."""
+    location = work_path(spark, "access_rejects")
+    ingest_access_log(_lines(spark, data_dir), location)
+    return read_rejected(spark, location)
+
+
+ACCESS_REJECTS_SQL = r"""
+WITH p AS (
+  SELECT line, string_split(regexp_replace(line, '\s+$', ''), '|') AS f FROM access_log),
+q AS (
+  SELECT line, f, len(f) AS n,
+         regexp_full_match(f[1], '[0-9]{14}') AND try_strptime(f[1], '%Y%m%d%H%M%S') IS NOT NULL AS time_ok,
+         regexp_full_match(f[2], '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+           AND list_bool_and([TRY_CAST(x AS INTEGER) <= 255 FOR x IN string_split(f[2], '.')]) AS ip_ok,
+         regexp_full_match(f[4], '[0-9]{3}') AS status_ok, regexp_full_match(f[5], '[0-9]+|-') AS bytes_ok
+  FROM p)
+SELECT line, CASE WHEN regexp_replace(line, '\s+$', '') = '' THEN 'empty' WHEN n <> 6 THEN 'field_count'
+                  WHEN NOT time_ok THEN 'bad_time' WHEN NOT ip_ok THEN 'bad_ip' WHEN NOT status_ok THEN 'bad_status'
+                  ELSE 'bad_bytes' END AS reject_reason
+FROM q WHERE regexp_replace(line, '\s+$', '') = '' OR n <> 6 OR NOT (time_ok AND ip_ok AND status_ok AND bytes_ok)
+"""
