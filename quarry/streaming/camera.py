@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.camera import DECODED_COLUMNS, classify_camera_messages
 from quarry.functions.times import utc_date
 from quarry.sources.catalog import point_table_at
-from quarry.streaming.runner import overwrite_each_batch, with_trigger
+from quarry.streaming.runner import changelog_each_batch, latest_by_key, with_trigger
 
 KEY = ["topic", "partition", "offset"]
 
@@ -27,15 +27,18 @@ def unique_messages(stream: DataFrame, redelivery_horizon: str = "3 days") -> Da
 
 def device_event_counts(stream: DataFrame, out_path: str, checkpoint: str, redelivery_horizon: str = "3 days",
                         trigger: dict | None = None) -> StreamingQuery:
-    """Person events per UTC start date, each message counted once; totals published per batch."""
+    """Person events per UTC start date, each message counted once.
+
+    Dates whose count changed are published after every batch (update-mode changelog).
+    """
     ev = classify_camera_messages(unique_messages(stream, redelivery_horizon))
     counted = ev.where(~F.col("malformed") & F.coalesce(F.col("has_person"), F.lit(False))
                        & F.col("start_time").isNotNull())
     agg = counted.groupBy(utc_date(F.col("start_time")).alias("start_date")).agg(F.count("*").alias("events"))
     writer = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_each_batch(out_path))
+        .foreachBatch(changelog_each_batch(out_path))
     )
     return with_trigger(writer, trigger).start()
 
@@ -114,7 +117,7 @@ def device_event_counts_job(spark, data_dir):
 
     _, out, ckpt = _paths(spark, "device_event_counts")
     drain(device_event_counts(_stream(spark, data_dir), out, ckpt))
-    return spark.read.parquet(out).select("start_date", "events")
+    return latest_by_key(spark, out, ["start_date"]).select("start_date", "events")
 
 
 def camera_feed_resumable_sink_job(spark, data_dir):

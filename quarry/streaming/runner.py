@@ -50,3 +50,31 @@ def per_batch_folder(path: str, transform: Callable[[DataFrame, int], DataFrame]
 
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def changelog_each_batch(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink for update-mode aggregates: batch ``n`` writes only the keys whose
+    value changed, to ``<path>/batch_id=<n>`` (replaced if the batch is re-run).
+
+    The cost of a batch follows the keys it touched, not the size of the whole result;
+    :func:`latest_by_key` reads the current table.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return publish
+
+
+def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current value of every key of a changelog: its row from the newest batch.
+
+    One aggregation with map-side combining (``max_by`` over the batch id); null keys
+    form their own group.
+    """
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
+    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
