@@ -147,3 +147,51 @@ def group_stats_per_row(df: DataFrame, keys: list[str], aggs: dict[str, Column])
     stats = stats.select(*[F.col(k).alias(f"__g_{k}") for k in keys], *aggs)
     cond = [df[k].eqNullSafe(stats[f"__g_{k}"]) for k in keys]
     return df.join(stats, cond).select(*[df[c] for c in df.columns], *[stats[n] for n in aggs])
+
+
+def moving_avg_chunked(df: DataFrame, partition: list[str], chunk: str, order: list, value: str, before: int,
+                       after: int, name: str) -> DataFrame:
+    """Mean of non-null ``value`` over rows -before..+after per ``partition`` in ``order``.
+
+    ``chunk`` must be the leading order column.  Frames are evaluated inside each
+    (partition, chunk) in parallel; the rows a frame needs from neighbouring chunks are
+    at most the last ``before`` and first ``after`` rows of each chunk, collected in a
+    small edge table (a few rows per chunk) whose own ordered lag/lead gives every chunk
+    the values just before and after it.
+    """
+    order_cols = _as_cols(order)
+    rest = order_cols[1:]
+    w_part = Window.partitionBy(*partition, chunk)
+    w_ord = w_part.orderBy(*rest) if rest else w_part.orderBy(F.lit(1))
+    frame = w_ord.rowsBetween(-before, after)
+    v = F.col(value)
+    base = df.select(
+        "*",
+        F.row_number().over(w_ord).alias("__p"),
+        F.count("*").over(w_part).alias("__n"),
+        F.sum(v).over(frame).alias("__s"),
+        F.count(v).over(frame).alias("__c"),
+    )
+    p, n = F.col("__p"), F.col("__n")
+    edges = base.where((p <= after) | (p > n - before) | (p == 1) | (p == n)).select(*partition, chunk, "__p", "__n",
+                                                                                     F.struct(v.alias("v")).alias("__x"))
+    w_edges = Window.partitionBy(*partition).orderBy(chunk, "__p")
+    prev = F.array(*[F.lag("__x", k).over(w_edges) for k in range(1, before + 1)]) if before else F.array()
+    nxt = F.array(*[F.lead("__x", k).over(w_edges) for k in range(1, after + 1)]) if after else F.array()
+    ctx = edges.select(*partition, chunk, "__p", "__n", prev.alias("__prev"), nxt.alias("__next"))
+    heads = ctx.where(F.col("__p") == 1).select(*partition, chunk, "__prev")
+    tails = ctx.where(F.col("__p") == F.col("__n")).select(*partition, chunk, "__next")
+    per_chunk = heads.join(tails, [*partition, chunk])
+
+    def extra(arr, take):
+        picked = F.filter(F.slice(arr, 1, F.greatest(take, F.lit(0))), lambda x: x.isNotNull() & x["v"].isNotNull())
+        return F.aggregate(picked, F.lit(0.0), lambda acc, x: acc + x["v"]), F.size(picked)
+
+    joined = base.join(per_chunk, [*partition, chunk])
+    sp, cp = extra(F.col("__prev"), F.lit(before) - p + 1) if before else (F.lit(0.0), F.lit(0))
+    sn, cn = extra(F.col("__next"), p + after - n) if after else (F.lit(0.0), F.lit(0))
+    total = F.coalesce(F.col("__s"), F.lit(0.0)) + sp + sn
+    count = F.col("__c") + cp + cn
+    return joined.withColumn(name, F.when(count > 0, total / count)).drop(
+        "__p", "__n", "__s", "__c", "__prev", "__next"
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import arg_extrema, describe_column
-from quarry.operators.windows import moving_frame, running_sum_chunked
+from quarry.operators.windows import moving_avg_chunked, running_sum_chunked
 from quarry.sources.tables import load_table
 
 def usage_order() -> list:
@@ -44,9 +44,14 @@ FROM product_usage
 
 
 def usage_moving_average(usage: DataFrame, before: int = 2, after: int = 2) -> DataFrame:
-    """Centred moving mean of non-null durations over rows -before..+after per product."""
+    """Centred moving mean of non-null durations over rows -before..+after per product.
+
+    Evaluated per (product, day) with the neighbouring days' edge rows, so a product
+    holding a large share of the rows is spread over many tasks.
+    """
     rows = usage.select("product_code", "event_date", "duration")
-    return moving_frame(rows, ["product_code"], usage_order(), "duration", before, after, "moving_avg")
+    return moving_avg_chunked(rows, ["product_code"], "event_date", usage_order(), "duration", before, after,
+                              "moving_avg")
 
 
 def usage_moving_average_job(spark, data_dir):

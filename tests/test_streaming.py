@@ -55,7 +55,10 @@ def test_late_rows_still_counted_in_sliding_windows(spark, tmp_out):
     schema = "ts string, province string, city string, user_id string, ad_id string"
     spark.createDataFrame([("1709251206000", "p", "c", "u", "17"), ("", "p", "c", "u", "17")], schema) \
         .write.mode("append").parquet(src)
-    stream = lambda: spark.readStream.schema(schema).parquet(src)
+
+    def stream():
+        return spark.readStream.schema(schema).parquet(src)
+
     drain(ad_streams.sliding_ad_clicks(stream(), out, ckpt))
     # a row three days late, in a second file
     spark.createDataFrame([("1708992000000", "p", None, None, None)], schema).write.mode("append").parquet(src)
@@ -102,7 +105,10 @@ def test_redelivered_camera_messages_stored_once(spark, tmp_out):
     first = spark.createDataFrame([("t", 0, 0, None, None, msg), ("t", 0, 0, None, None, msg)], schema)
     first = first.withColumn("timestamp", F.lit("2024-03-01 00:00:00").cast("timestamp"))
     first.write.mode("append").parquet(src)
-    stream = lambda: spark.readStream.schema(first.schema).parquet(src)
+
+    def stream():
+        return spark.readStream.schema(first.schema).parquet(src)
+
     drain(camera_streams.camera_resumable_sink(stream(), out, ckpt))
     second = first.union(first.withColumn("offset", F.lit(1).cast("long")).withColumn("value", F.lit(b"oops")))
     second.write.mode("append").parquet(src)

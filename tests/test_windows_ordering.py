@@ -45,7 +45,9 @@ def test_running_sum_chunked_matches_single_window(spark):
     got = running_sum_chunked(df, ["p"], "d", order, "v", "rt")
     w = Window.partitionBy("p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("rt", F.coalesce(F.sum("v").over(w), F.lit(0.0)))
-    norm = lambda d: sorted((r["p"], r["d"], r["v"] if r["v"] is not None else -99, round(r["rt"], 9)) for r in d.collect())
+    def norm(d):
+        return sorted((r["p"], r["d"], r["v"] if r["v"] is not None else -99, round(r["rt"], 9)) for r in d.collect())
+
     assert norm(got) == norm(want)
 
 
@@ -56,7 +58,9 @@ def test_next_value_chunked_matches_lead(spark):
     df = spark.createDataFrame(rows, "k string, t string, v string")
     got = next_value_chunked(df, ["k"], F.substring("t", 1, 10), ["t", "v"], "v", "nv")
     want = df.withColumn("nv", F.lead("v").over(Window.partitionBy("k").orderBy("t", "v")))
-    norm = lambda d: sorted(tuple(str(x) for x in r) for r in d.select("k", "t", "v", "nv").collect())
+    def norm(d):
+        return sorted(tuple(str(x) for x in r) for r in d.select("k", "t", "v", "nv").collect())
+
     assert norm(got) == norm(want)
 
 
@@ -93,3 +97,24 @@ def test_sort_within_partitions_has_no_inversions(spark):
     df = spark.range(5000).withColumn("k", (F.col("id") * 7919) % 1000).repartition(4)
     assert inversions_within_partitions(df, "k") > 0
     assert inversions_within_partitions(df.sortWithinPartitions("k"), "k") == 0
+
+
+def test_moving_avg_chunked_matches_single_window(spark):
+    from quarry.operators.windows import moving_avg_chunked
+
+    rng = random.Random(21)
+    # chunks of one, two and many rows, nulls and repeated values
+    rows = [(rng.choice("pq"), rng.choice([1, 2, 2, 3, 5, 5, 5, 8]), rng.choice([None, 1.0, 2.5, -3.0, 4.0]))
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "p string, d int, v double")
+    order = [F.col("d"), F.col("v").asc_nulls_first()]
+
+    def norm(d):
+        return sorted((r["p"], r["d"], str(r["v"]), str(None if r["m"] is None else round(r["m"], 9)))
+                      for r in d.collect())
+
+    for before, after in ((2, 2), (1, 3), (0, 2), (3, 0)):
+        got = moving_avg_chunked(df, ["p"], "d", order, "v", before, after, "m")
+        w = Window.partitionBy("p").orderBy(*order).rowsBetween(-before, after)
+        want = df.withColumn("m", F.avg("v").over(w))
+        assert norm(got) == norm(want), (before, after)
