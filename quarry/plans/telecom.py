@@ -278,17 +278,26 @@ def dwell_time(station_log: DataFrame, stations: DataFrame) -> DataFrame:
 
     Per (phone, station) events are ordered by time, enters before exits at equal
     times; identical rows count once.  An enter directly followed by an exit is a
-    visit.  Both steps use one window ordering, so duplicates are dropped and pairs are
-    found after a single shuffle; the per-station totals then reuse that partitioning.
+    visit (stays crossing midnight count whole).  The ordering work runs per (phone,
+    station, day): identical rows are adjacent there and dropped, each event finds its
+    successor inside the day, and the last event of a day takes the first event of the
+    next day with events, so a phone/station pair with a large share of all rows is
+    spread over many tasks.
     """
     ev = _valid_station_events(station_log).where("__ok").select(
-        "phone", "station_id", "time", "status", F.unix_seconds("__t").alias("secs")
+        "phone", "station_id", "time", "status",
+        F.unix_seconds("__t").alias("secs"),
+        (F.col("time") / 1_000_000).cast("long").alias("__day"),
+        F.when(F.col("status") == "1", F.lit(0)).otherwise(F.lit(1)).alias("__exit_last"),
     )
-    w = Window.partitionBy("phone", "station_id").orderBy(F.col("time"), F.col("status").desc())
+    w = Window.partitionBy("phone", "station_id", "__day").orderBy("time", "__exit_last")
     dup = (F.lag("time").over(w) == F.col("time")) & (F.lag("status").over(w) == F.col("status"))
-    unique = ev.withColumn("__dup", F.coalesce(dup, F.lit(False))).where(~F.col("__dup"))
-    nxt = F.lead(F.struct("status", "secs")).over(w)
-    paired = unique.withColumn("__n", nxt).withColumn(
+    unique = ev.withColumn("__dup", F.coalesce(dup, F.lit(False))).where(~F.col("__dup")).withColumn(
+        "__ev", F.struct("status", "secs")
+    )
+    paired = next_value_chunked(unique, ["phone", "station_id"], F.col("__day"), ["time", "__exit_last"], "__ev",
+                                "__n")
+    paired = paired.withColumn(
         "__visit", (F.col("status") == "1") & F.coalesce(F.col("__n")["status"] == "0", F.lit(False))
     )
     per = paired.groupBy("phone", "station_id").agg(

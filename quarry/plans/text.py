@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens, words
-from quarry.operators.layout import initial_bucket
+from quarry.operators.layout import initial_bucket, write_routed
 from quarry.operators.ordering import top_k
 from quarry.sources.files import scan_text, write_lines
 from quarry.sources.tables import load_table
@@ -129,9 +129,13 @@ def word_count_by_initial(lines: DataFrame, text_col: str = "value") -> DataFram
     return counts.withColumn("bucket", initial_bucket(F.col("word")))
 
 
-def write_by_initial(counts: DataFrame, path: str) -> None:
-    """Write the counts as one ``bucket=<name>/`` folder per bucket."""
-    counts.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+def write_by_initial(counts: DataFrame, path: str, files_per_bucket: int = 8) -> None:
+    """Write the counts as one ``bucket=<name>/`` folder per bucket.
+
+    With only three buckets, rows are spread over ``files_per_bucket`` writers per
+    bucket instead of one task per bucket.
+    """
+    write_routed(counts, "bucket", path, fmt="parquet", files_per_route=files_per_bucket)
 
 
 def word_count_by_initial_job(spark, data_dir):
