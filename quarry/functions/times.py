@@ -58,3 +58,9 @@ def iso_millis_time(text: Column) -> Column:
         text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z\\z"),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")),
     )
+
+
+def date_parts(text: Column, pattern: str = "yyyy-MM-dd") -> tuple[Column, Column, Column]:
+    """(year, month, day) of a date written with ``pattern``; null when it does not parse."""
+    d = F.try_to_date(text, pattern)
+    return F.year(d), F.month(d), F.dayofmonth(d)

@@ -43,3 +43,11 @@ def encode_messages(df: DataFrame, key: str, value_cols: list[str], sep: str = "
         F.col(key).cast("string").alias("key"),
         F.concat_ws(sep, *[F.col(c).cast("string") for c in value_cols]).alias("value"),
     )
+
+
+def json_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New JSON-lines files of ``folder`` as a stream; file streams need a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(folder)

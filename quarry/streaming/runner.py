@@ -78,3 +78,13 @@ def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def preview(df: DataFrame, name: str, mode: str = "append", console: bool = False,
+            trigger: dict | None = None) -> StreamingQuery:
+    """Show each batch: on the console, or in an in-memory table ``name`` for inspection.
+
+    For development only: neither sink survives a restart of the application.
+    """
+    writer = df.writeStream.outputMode(mode).queryName(name).format("console" if console else "memory")
+    return with_trigger(writer, trigger).start()
