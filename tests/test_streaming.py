@@ -9,7 +9,7 @@ from quarry.plans.text import word_counts
 from quarry.streaming import ads as ad_streams
 from quarry.streaming import camera as camera_streams
 from quarry.streaming.movies import ensure_movie_tables, transactional_batch_writer
-from quarry.streaming.runner import drain, latest_by_key
+from quarry.streaming.runner import drain
 from quarry.streaming.text import archive_lines, per_batch_word_count, read_archive, running_word_count, text_stream
 from quarry.streaming.weblogs import drop_blocked
 
@@ -66,7 +66,7 @@ def test_late_rows_still_counted_in_sliding_windows(spark, tmp_out):
     # and another record of ad 17 in an existing window: its count is updated, not duplicated
     spark.createDataFrame([("1709251207000", "p", "c", "u", "17")], schema).write.mode("append").parquet(src)
     drain(ad_streams.sliding_ad_clicks(stream(), out, ckpt))
-    rows = latest_by_key(spark, out, ["window_start", "window_end", "ad_id"])
+    rows = ad_streams.read_sliding_counts(spark, out, ["ad_id"], "clicks")
     assert rows.agg(F.sum("clicks")).first()[0] == 9
     assert rows.where(F.col("ad_id").isNull()).count() == 3
     assert sorted(r["clicks"] for r in rows.where("ad_id = '17'").collect()) == [2, 2, 2]
