@@ -16,36 +16,33 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def row_index(df: DataFrame, order: list, name: str = "row_index", buckets: int | None = None,
-              rel_error: float = 0.001) -> DataFrame:
-    """Consecutive 0-based index in ``order`` (first column numeric, ascending).
-
-    ``zipWithIndex`` without the single-task window: bucket boundaries are fixed once
-    from approximate quantiles of the first order column, rows are numbered inside each
-    bucket in parallel, and each bucket's offset is the sum of the sizes of the buckets
-    before it (a table with one row per bucket).
+def _bucketed_prefix(df: DataFrame, key: Column, order: list, weight: Column | None, name: str,
+                     buckets: int | None, rel_error: float) -> DataFrame:
+    """Sum of ``weight`` (1 per row when None) over all rows before each row in
+    ``order``, where ``key`` is a numeric column non-decreasing in ``order``.
+
+    Bucket bounds come from approximate quantiles of ``key`` (a few numbers collected
+    once), rows are summed inside each bucket in parallel, and each bucket adds the total
+    of the buckets before it from a table with one row per bucket.
     """
     from pyspark.ml.feature import Bucketizer
 
     spark = df.sparkSession
-    order_cols = _as_cols(order)
-    first = order_cols[0]
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("__k", first.cast("double"))
+    keyed = df.withColumn("__k", F.coalesce(key.cast("double"), F.lit(float("-inf"))))
+    keyed = keyed.withColumn("__w", (weight if weight is not None else F.lit(1)).cast("long"))
     bounds = []
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = sorted({b for b in keyed.approxQuantile("__k", probs, rel_error) if b is not None})
+        bounds = sorted({b for b in keyed.approxQuantile("__k", probs, rel_error)
+                         if b is not None and b not in (float("inf"), float("-inf"))})
     splits = [float("-inf")] + bounds + [float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="__k", outputCol="__b", handleInvalid="keep").transform(
-        keyed.withColumn("__k", F.coalesce(F.col("__k"), F.lit(float("-inf"))))
-    )
-    local = bucketed.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__b").orderBy(*order_cols)) - 1
-    )
-    sizes = bucketed.groupBy("__b").agg(F.count("*").alias("__n"))
+    bucketed = Bucketizer(splits=splits, inputCol="__k", outputCol="__b", handleInvalid="keep").transform(keyed)
+    w_in = Window.partitionBy("__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("__local", F.coalesce(F.sum("__w").over(w_in), F.lit(0)))
+    sizes = bucketed.groupBy("__b").agg(F.sum("__w").alias("__n"))
     offsets = sizes.select(
         "__b",
         F.coalesce(
@@ -55,29 +52,35 @@ def row_index(df: DataFrame, order: list, name: str = "row_index", buckets: int
     return (
         local.join(F.broadcast(offsets), "__b")
         .withColumn(name, (F.col("__off") + F.col("__local")).cast("long"))
-        .drop("__k", "__b", "__local", "__off")
+        .drop("__k", "__w", "__b", "__local", "__off")
     )
 
 
-def rank_by_value(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
-    """Rank rows by ``value`` descending with gaps after ties: 1 + rows with a larger value.
+def row_index(df: DataFrame, order: list, name: str = "row_index", buckets: int | None = None,
+              rel_error: float = 0.001) -> DataFrame:
+    """Consecutive 0-based index in ``order`` (first column numeric, ascending).
+
+    ``zipWithIndex`` without the single-task window: bucket boundaries are fixed once
+    from approximate quantiles of the first order column, rows are numbered inside each
+    bucket in parallel, and each bucket's offset is the sum of the sizes of the buckets
+    before it (a table with one row per bucket, broadcast: its size is the bucket count).
+    """
+    order_cols = _as_cols(order)
+    return _bucketed_prefix(df, order_cols[0], order_cols, None, name, buckets, rel_error)
+
 
-    A global ``rank() OVER (ORDER BY ...)`` runs in one task.  Here the rows are first
-    reduced to a histogram (distinct value -> rows); the histogram, whose size is bounded
-    by the number of distinct values, gets the running count, and rows take their rank
-    from it by an equi-join.
+def rank_by_value(df: DataFrame, value: str, name: str = "rank", buckets: int | None = None) -> DataFrame:
+    """Rank rows by numeric ``value`` descending with gaps after ties: 1 + rows with a
+    larger value.
+
+    A global ``rank() OVER (ORDER BY ...)`` runs in one task.  Here the rows are reduced
+    to a histogram (distinct value -> rows), the histogram gets a bucketed prefix sum
+    of row counts in descending value order, and rows take their rank from it by an
+    equi-join on the value.
     """
     hist = df.groupBy(value).agg(F.count("*").alias("__n"))
-    ranks = hist.select(
-        value,
-        (
-            F.coalesce(
-                F.sum("__n").over(Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            )
-            + 1
-        ).cast("int").alias(name),
-    )
+    ranks = _bucketed_prefix(hist, -F.col(value), [F.col(value).desc()], F.col("__n"), "__before", buckets, 0.001)
+    ranks = ranks.select(value, (F.col("__before") + 1).cast("int").alias(name))
     return df.join(ranks, value)
 
 

@@ -118,3 +118,12 @@ def test_moving_avg_chunked_matches_single_window(spark):
         w = Window.partitionBy("p").orderBy(*order).rowsBetween(-before, after)
         want = df.withColumn("m", F.avg("v").over(w))
         assert norm(got) == norm(want), (before, after)
+
+
+def test_rank_by_value_many_buckets_matches_rank_window(spark):
+    rng = random.Random(17)
+    rows = [(f"u{i}", rng.choice([rng.randint(1, 50), 7, 7, 7])) for i in range(400)]
+    df = spark.createDataFrame(rows, "u string, n long")
+    got = {r["u"]: r["rank"] for r in rank_by_value(df, "n", buckets=6).collect()}
+    want = {r["u"]: r["r"] for r in df.select("u", F.rank().over(Window.orderBy(F.col("n").desc())).alias("r")).collect()}
+    assert got == want
