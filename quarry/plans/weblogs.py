@@ -95,8 +95,10 @@ def register_access_tables(spark: SparkSession, location: str, parsed_table: str
 
 def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     location = work_path(spark, "access_ingest")
+    suffix = location.rsplit("-", 1)[-1]
     ingest_access_log(_lines(spark, data_dir), location)
-    return read_parsed(spark, location)
+    register_access_tables(spark, location, f"access_requests_{suffix}", f"access_quarantine_{suffix}")
+    return spark.table(f"access_requests_{suffix}")
 
 
 PARSE_ACCESS_LOG_SQL = "WITH " + PARSED_ACCESS_CTE + """

@@ -1,6 +1,5 @@
 """Layout, user functions, files, catalog tables and JDBC."""
 
-import glob
 import os
 import uuid
 
