@@ -29,7 +29,8 @@ def read_camera_quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 
 def decode_camera_feed_job(spark, data_dir):
-    return decode_camera_feed(spark, load_table(spark, data_dir, "camera_feed"), work_path(spark, "camera_decode"))
+    messages = load_table(spark, data_dir, "camera_feed", spread_narrow=True)
+    return decode_camera_feed(spark, messages, work_path(spark, "camera_decode"))
 
 
 CAMERA_DECODED_CTE = r"""

@@ -29,7 +29,7 @@ words AS (SELECT word FROM w WHERE word <> '')
 
 
 def _texts(spark, data_dir) -> DataFrame:
-    return load_table(spark, data_dir, "documents").select(F.col("text").alias("value"))
+    return load_table(spark, data_dir, "documents", spread_narrow=True).select(F.col("text").alias("value"))
 
 
 def word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:

@@ -48,7 +48,7 @@ parsed_access AS (
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "access_log")
+    return load_table(spark, data_dir, "access_log", spread_narrow=True)
 
 
 # ---------------------------------------------------------------- parse / ingest
