@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this library is written for.  AQE re-plans joins and shuffle
-# partition counts from runtime sizes; skew-join splitting covers hot join keys.
+# partition counts from runtime sizes; skew-join splitting covers hot join keys.  Stream
+# state (kept for every window and key, since late rows always count) lives in RocksDB
+# on local disk rather than on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
