@@ -22,7 +22,7 @@ from quarry.operators.joins import broadcast_if_small, cogroup
 from quarry.operators.ordering import top_k
 from quarry.operators.windows import next_value_chunked
 from quarry.session import work_path
-from quarry.sources.catalog import ensure_table, replace_partitions
+from quarry.sources.catalog import ensure_table, point_table_at, replace_partitions
 from quarry.sources.jdbc import DERBY_DRIVER, scan_jdbc, write_jdbc
 from quarry.sources.tables import load_table, table_path
 
@@ -350,29 +350,17 @@ def merge_latest_station(spark: SparkSession, batch: DataFrame, table: str, base
 
     The merge takes the maximum of stored and incoming rows by (time, status,
     station_id), so merging an older batch later, or the same batch twice, changes
-    nothing.  Each merge writes a new version folder and re-points the table there; the
-    merged rows are materialised before the table is switched.
+    nothing.  Each merge writes a new version folder and then re-points the table.
     """
     incoming = latest_station(batch)
     if spark.catalog.tableExists(table):
         current = spark.table(table).select("phone", "station_id", "time", "status")
-        both = current.unionByName(incoming)
-        merged = both.groupBy("phone").agg(F.max(F.struct("time", "status", "station_id")).alias("__m")).select(
+        newest = F.max(F.struct("time", "status", "station_id")).alias("__m")
+        incoming = current.unionByName(incoming).groupBy("phone").agg(newest).select(
             "phone", F.col("__m.station_id").alias("station_id"), F.col("__m.time").alias("time"),
             F.col("__m.status").alias("status"),
         )
-    else:
-        merged = incoming
-    version = f"{base_path}/v-{work_path(spark, 'v').rsplit('-', 1)[-1]}"
-    merged.write.parquet(version)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(
-            f"CREATE TABLE {table} (phone STRING, station_id STRING, time BIGINT, status STRING) "
-            f"USING parquet LOCATION '{version}'"
-        )
+    point_table_at(spark, incoming, table, base_path)
     return spark.table(table)
 
 
