@@ -135,3 +135,30 @@ def test_word_counts_match_plain_python(spark):
             if w:
                 want[w] = want.get(w, 0) + 1
     assert {r["word"]: r["count"] for r in word_counts(df).collect()} == want
+
+
+def test_top_ads_ranked_once_final_and_completed_at_end(spark, tmp_out):
+    src, counts, ranked, ckpt = (os.path.join(tmp_out, d) for d in ("in", "counts", "ranked", "ckpt"))
+    schema = "ts string, province string, city string, user_id string, ad_id string"
+    base = 1709251200000  # 2024-03-01 00:00:00 UTC in epoch milliseconds
+    first = [(str(base + s * 1000), "p", "c", "u", ad) for s, ad in [(1, "a"), (2, "b"), (3, "a"), (12, "c"), (25, "c")]]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(src)
+
+    def stream():
+        return spark.readStream.schema(schema).parquet(src)
+
+    drain(ad_streams.sliding_top_ads(stream(), counts, ckpt, ranked, lateness_seconds=60))
+    # five minutes later: the early windows are now final and get ranked by this batch
+    later = [(str(base + s * 1000), "p", "c", "u", ad) for s, ad in [(300, "z"), (301, "z"), (5, "b")]]
+    spark.createDataFrame(later, schema).write.mode("append").parquet(src)
+    drain(ad_streams.sliding_top_ads(stream(), counts, ckpt, ranked, lateness_seconds=60))
+    published = spark.read.parquet(ranked)
+    assert published.count() > 0
+    got = ad_streams.read_top_ads(spark, counts, ranked)
+    assert got.groupBy("window_start", "position").count().where("count > 1").count() == 0
+    want = ad_streams.rank_final_windows(spark, counts)
+
+    def rows(d):
+        return sorted(tuple(str(x) for x in r) for r in d.collect())
+
+    assert rows(got) == rows(want)
