@@ -22,7 +22,7 @@ from quarry.operators.joins import broadcast_if_small, cogroup
 from quarry.operators.ordering import top_k
 from quarry.operators.windows import next_value_chunked
 from quarry.session import work_path
-from quarry.sources.catalog import ensure_table, point_table_at, replace_partitions
+from quarry.sources.catalog import attach_partition, ensure_table, point_table_at
 from quarry.sources.jdbc import DERBY_DRIVER, scan_jdbc, write_jdbc
 from quarry.sources.tables import load_table, table_path
 
@@ -50,28 +50,51 @@ def _stations_log(spark, data_dir):
 # ---------------------------------------------------------------- ingest
 def ingest_logins(spark: SparkSession, path: str, table: str, quarantine_table: str, location: str,
                   source: str = "logins") -> dict:
-    """Load login records with a declared schema into ``table`` partitioned by login_day.
-
-    Terminals are trimmed and lower-cased; rows whose login_date is not a valid
-    ``yyyy-MM-dd HH:mm:ss`` UTC time go unchanged to the quarantine table.  Partitions
-    present in the load are replaced.  Returns rows read, written and quarantined.
+    """Load login records (declared schema) into ``table`` partitioned by login_day.
+
+    One pass: rows whose login_date is a valid ``yyyy-MM-dd HH:mm:ss`` UTC time are
+    written with the terminal trimmed and lower-cased under ``outcome=valid/login_day=<day>``
+    of a new run folder; the others, unchanged, under ``outcome=quarantine``.  The run's
+    days are attached to ``table`` (re-loaded days are switched to the new files) and the
+    quarantine table's ``source`` partition likewise.  Returns rows read, written and
+    quarantined.
     """
     raw = spark.read.schema(LOGINS_SCHEMA).parquet(path)
     t = sql_datetime(F.col("login_date"))
-    obs_ok, obs_bad = Observation(f"{table}_ok"), Observation(f"{table}_bad")
-    ok = raw.where(t.isNotNull()).select(
-        "phone_num", t.alias("login_time"), utc_date(t).alias("login_day"),
-        norm_key(F.col("terminal")).alias("terminal"), "province", "status",
-    ).observe(obs_ok, F.count("*").alias("rows"))
-    bad = raw.where(t.isNull()).select(*LOGIN_COLUMNS, F.lit(source).alias("source")).observe(
-        obs_bad, F.count("*").alias("rows")
+    ok = t.isNotNull()
+    rows = raw.select(
+        "phone_num", t.alias("login_time"), "login_date",
+        F.when(ok, norm_key(F.col("terminal"))).otherwise(F.col("terminal")).alias("terminal"),
+        "province", "status",
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
+        utc_date(t).alias("login_day"),
+    )
+    kept = F.col("outcome") == "valid"
+    obs = Observation(f"{table}_ingest")
+    rows = rows.observe(
+        obs, F.count("*").alias("read"), F.count_if(kept).alias("written"), F.count_if(~kept).alias("quarantined"),
+        F.array_sort(F.collect_set("login_day")).alias("days"),
     )
-    ensure_table(spark, table, ok.schema, ["login_day"], f"{location}/logins")
-    ensure_table(spark, quarantine_table, bad.schema, ["source"], f"{location}/quarantine")
-    replace_partitions(ok, table)
-    replace_partitions(bad, quarantine_table)
-    w, q = obs_ok.get["rows"], obs_bad.get["rows"]
-    return {"read": w + q, "written": w, "quarantined": q}
+    run = f"{location}/runs/{work_path(spark, 'run').rsplit('-', 1)[-1]}"
+    rows.write.partitionBy("outcome", "login_day").parquet(run)
+    report = obs.get
+    schema = T.StructType([
+        T.StructField("phone_num", T.StringType()), T.StructField("login_time", T.TimestampType()),
+        T.StructField("terminal", T.StringType()), T.StructField("province", T.StringType()),
+        T.StructField("status", T.IntegerType()), T.StructField("login_day", T.DateType()),
+    ])
+    ensure_table(spark, table, schema, ["login_day"], f"{location}/logins")
+    for day in report["days"]:
+        attach_partition(spark, table, "login_day", day, f"{run}/outcome=valid/login_day={day.isoformat()}")
+    quarantine_rows = f"{run}/outcome=quarantine/login_day=__HIVE_DEFAULT_PARTITION__"
+    if not report["quarantined"]:
+        spark.createDataFrame([], LOGINS_SCHEMA).write.parquet(quarantine_rows)
+    q_schema = T.StructType(LOGINS_SCHEMA.fields + [T.StructField("source", T.StringType())])
+    ensure_table(spark, quarantine_table, q_schema, ["source"], f"{location}/quarantine")
+    attach_partition(spark, quarantine_table, "source", source, quarantine_rows)
+    spark.catalog.refreshTable(table)
+    spark.catalog.refreshTable(quarantine_table)
+    return {"read": report["read"], "written": report["written"], "quarantined": report["quarantined"]}
 
 
 def ingest_logins_job(spark, data_dir):

@@ -88,3 +88,24 @@ def point_table_at(spark: SparkSession, df: DataFrame, table: str, base_path: st
         spark.catalog.refreshTable(table)
     else:
         spark.sql(f"CREATE TABLE {table} ({ddl_columns(df.schema)}) USING parquet LOCATION '{version}'")
+
+
+def _partition_literal(value) -> str:
+    import datetime as dt
+
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def attach_partition(spark: SparkSession, table: str, column: str, value, path: str) -> None:
+    """Make partition ``column=value`` of ``table`` read the files at ``path``.
+
+    A new partition is added; an existing one is switched to ``path``, which replaces
+    its content without copying data (the files it pointed at before are left alone).
+    """
+    spec = f"`{column}`={_partition_literal(value)}"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{path}'")

@@ -172,3 +172,20 @@ def test_ingest_rerun_replaces_its_days_only(spark, tmp_out):
     rows = sorted((str(r["event_date"]), r["province"]) for r in spark.table(name).collect())
     assert rows == [("2024-03-01", "garquin"), ("2024-03-02", "garquin")]
     assert spark.table(name + "_q").count() == 1
+
+
+def test_login_ingest_single_pass_and_rerun(spark, tmp_out):
+    # made-up login records: two days, one unusable date, terminals needing normalisation
+    rows = [("139", "2024-03-01 08:00:00", " IOS ", "A", 1), ("139", "2024-03-02 09:00:00", "Android", "A", 0),
+            ("150", "2024-03-02 9:00:00", "pc", "B", None)]
+    src = os.path.join(tmp_out, "logins_src")
+    spark.createDataFrame(rows, telecom.LOGINS_SCHEMA).write.parquet(src)
+    name = f"logins_{uuid.uuid4().hex[:8]}"
+    base = os.path.join(tmp_out, name)
+    assert telecom.ingest_logins(spark, src, name, name + "_q", base) == {"read": 3, "written": 2, "quarantined": 1}
+    again = os.path.join(tmp_out, "logins_again")
+    spark.createDataFrame(rows[:1], telecom.LOGINS_SCHEMA).write.parquet(again)
+    assert telecom.ingest_logins(spark, again, name, name + "_q", base) == {"read": 1, "written": 1, "quarantined": 0}
+    got = sorted((str(r["login_day"]), r["terminal"]) for r in spark.table(name).collect())
+    assert got == [("2024-03-01", "ios"), ("2024-03-02", "android")]
+    assert spark.table(name + "_q").count() == 0
