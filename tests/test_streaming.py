@@ -162,3 +162,25 @@ def test_top_ads_ranked_once_final_and_completed_at_end(spark, tmp_out):
         return sorted(tuple(str(x) for x in r) for r in d.collect())
 
     assert rows(got) == rows(want)
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_out):
+    from quarry.streaming.runner import changelog_each_batch, compact_changelog, latest_by_key
+
+    log, snaps = os.path.join(tmp_out, "log"), os.path.join(tmp_out, "snaps")
+    publish = changelog_each_batch(log)
+    schema = "k string, n long"
+    publish(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    publish(spark.createDataFrame([("a", 2)], schema), 1)
+    assert compact_changelog(spark, log, ["k"], snaps) == 1
+    publish(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    publish(spark.createDataFrame([("a", 2)], schema), 1)  # a re-run batch rewrites its own folder
+
+    def rows(d):
+        return sorted((str(r["k"]), r["n"]) for r in d.collect())
+
+    want = [("None", 1), ("a", 2), ("b", 5), ("c", 1)]
+    assert rows(latest_by_key(spark, log, ["k"])) == want
+    assert rows(latest_by_key(spark, log, ["k"], snaps)) == want
+    assert compact_changelog(spark, log, ["k"], snaps) == 2
+    assert rows(latest_by_key(spark, log, ["k"], snaps)) == want
