@@ -26,7 +26,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count is an action over the (small, reference) side only.  A side above the
+    The count is an action over the (small, lookup) side only.  A side above the
     bound is returned unhinted, so the join falls back to a shuffle join and AQE.
     """
     n = df.limit(max_rows + 1).count()

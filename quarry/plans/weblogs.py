@@ -24,7 +24,7 @@ from quarry.operators.ordering import top_k
 from quarry.session import work_path
 from quarry.sources.tables import load_table
 
-# DuckDB statement of the parsing rules, shared by the reference queries below.
+# DuckDB statement of the parsing rules, shared by the SQL statements below.
 PARSED_ACCESS_CTE = r"""
 access_fields AS (
   SELECT string_split(regexp_replace(line, '\s+$', ''), '|') AS f FROM access_log),

@@ -124,7 +124,7 @@ def test_camera_messages_malformed_and_partial(spark):
     assert [g[3] for g in got[2:]] == [True, True, True]
 
 
-def test_laws_of_queries_without_reference_sql(spark, small_dir):
+def test_laws_of_queries_without_equivalent_sql(spark, small_dir):
     log = load_table(spark, small_dir, "ad_log")
     n = log.count()
     exact = {r["ad_id"]: r["visitors"] for r in ads.ad_visitors(log).collect()}
