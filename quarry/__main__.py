@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import sys
 
 from quarry.session import build_session
@@ -23,13 +24,20 @@ MODULES = [
 ]
 
 
+def is_job(fn) -> bool:
+    """A job runner is a ``*_job`` function taking ``(spark, data_dir)``."""
+    if not callable(fn) or not getattr(fn, "__name__", "").endswith("_job"):
+        return False
+    return list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+
+
 def available_jobs() -> dict:
-    """Job name -> function(spark, folder) for every ``*_job`` of the job modules."""
+    """Job name -> function(spark, folder) for every job runner of the job modules."""
     jobs = {}
     for name in MODULES:
         mod = importlib.import_module(name)
         for attr in dir(mod):
-            if attr.endswith("_job") and callable(getattr(mod, attr)):
+            if is_job(getattr(mod, attr)):
                 jobs[attr[: -len("_job")]] = getattr(mod, attr)
     return jobs
 
