@@ -97,8 +97,12 @@ def passes(rules: list[Rule]) -> Column:
 
 
 def keep_good(df: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
-    """The rows of ``df`` whose text passes every rule, with the same columns."""
-    return measure(df, text).filter(passes(rules)).select("row.*")
+    """The rows of ``df`` whose text passes every rule, with the same columns.
+
+    A row is put out by a generator, not let through by a filter: the optimizer would move a
+    filter below the measures and work them out again for every mention.
+    """
+    return measure(df, text).select(F.inline(F.when(passes(rules), F.array("row"))))
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
