@@ -41,10 +41,23 @@ def _flag(c: Column) -> Column:
     return F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False))
 
 
+def _is_json_object(text: Column) -> Column:
+    """One whole object and nothing else.
+
+    The parser stops after the first value, so text behind it shows only when the value is
+    put inside a list and inside another object.
+    """
+    forms = [text, F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"d":'), text, F.lit("}"))]
+    ok = text.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(text)
+    for form in forms:
+        ok = ok & F.try_parse_json(form).isNotNull()
+    return F.coalesce(ok, F.lit(False))
+
+
 def classify_camera_messages(messages: DataFrame) -> DataFrame:
     """Decode ``value`` (UTF-8 JSON) into typed event columns plus ``malformed``.
 
-    A message is malformed when its value is not a JSON object.  Missing or null fields
+    A message is malformed when its value is not exactly one JSON object in UTF-8.  Missing or null fields
     give null; times are ``yyyy-MM-ddTHH:mm:ss.SSSZ`` UTC and unparseable ones give null.
     """
     text = F.col("value").cast("string")
@@ -59,7 +72,7 @@ def classify_camera_messages(messages: DataFrame) -> DataFrame:
         _flag(ev["has_person"]).alias("has_person"),
         iso_millis_time(ev["start_time"]).alias("start_time"),
         iso_millis_time(ev["end_time"]).alias("end_time"),
-        F.json_object_keys(text).isNull().alias("malformed"),
+        (~_is_json_object(text)).alias("malformed"),
     )
 
 

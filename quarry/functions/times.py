@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest epoch millisecond value a Spark timestamp can hold (9999-12-31 23:59:59.999).
-MAX_EPOCH_MILLIS = 253402300799999
+# Largest epoch millisecond value a Spark timestamp can hold: it counts microseconds in 64 bits.
+MAX_EPOCH_MILLIS = 9223372036854775
 
 
 def epoch_millis_valid(ts: Column) -> Column:

@@ -20,12 +20,18 @@ def decode_camera_feed(spark: SparkSession, messages: DataFrame, location: str)
     classified = classify_camera_messages(messages)
     outcome = F.when(F.col("malformed"), F.lit("quarantine")).otherwise(F.lit("decoded"))
     classified.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(location)
-    return decoded_events(spark.read.parquet(f"{location}/outcome=decoded").withColumn("malformed", F.lit(False)))
+    return decoded_events(_written(spark, location))
+
+
+def _written(spark: SparkSession, location: str) -> DataFrame:
+    """All written messages; with the schema declared, an outcome without rows is just empty."""
+    empty = spark.createDataFrame([], "topic string, partition int, offset long, timestamp timestamp, value binary")
+    schema = classify_camera_messages(empty).drop("malformed").schema.add("outcome", "string")
+    return spark.read.schema(schema).parquet(location).withColumn("malformed", F.col("outcome") == "quarantine")
 
 
 def read_camera_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    q = spark.read.parquet(f"{location}/outcome=quarantine").withColumn("malformed", F.lit(True))
-    return malformed_messages(q)
+    return malformed_messages(_written(spark, location))
 
 
 def decode_camera_feed_job(spark, data_dir):
@@ -33,6 +39,18 @@ def decode_camera_feed_job(spark, data_dir):
     return decode_camera_feed(spark, messages, work_path(spark, "camera_decode"))
 
 
+def camera_quarantine_job(spark, data_dir):
+    """Malformed messages with their place in the message log and their raw value."""
+    location = work_path(spark, "camera_decode")
+    decode_camera_feed(spark, load_table(spark, data_dir, "camera_feed", spread_narrow=True), location)
+    return read_camera_quarantine(spark, location).select("topic", "partition", "offset", "value")
+
+
+CAMERA_QUARANTINE_SQL = """
+SELECT topic, "partition", "offset", value FROM camera_feed
+WHERE CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) <> 'OBJECT' ELSE true END
+"""
+
 CAMERA_DECODED_CTE = r"""
 msgs AS (SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM camera_feed),
 ok AS (SELECT *, json_extract_string(v, '$.devices.cameras.last_event') IS NOT NULL AS has_ev FROM msgs

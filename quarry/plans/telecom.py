@@ -11,6 +11,9 @@ are computed per (phone, station) so that a hot phone is spread over its station
 
 from __future__ import annotations
 
+import hmac
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,15 +52,15 @@ def _stations_log(spark, data_dir):
 
 # ---------------------------------------------------------------- ingest
 def ingest_logins(spark: SparkSession, path: str, table: str, quarantine_table: str, location: str,
-                  source: str = "logins") -> dict:
+                  load: str) -> dict:
     """Load login records (declared schema) into ``table`` partitioned by login_day.
 
     One pass: rows whose login_date is a valid ``yyyy-MM-dd HH:mm:ss`` UTC time are
     written with the terminal trimmed and lower-cased under ``outcome=valid/login_day=<day>``
     of a new run folder; the others, unchanged, under ``outcome=quarantine``.  The run's
-    days are attached to ``table`` (re-loaded days are switched to the new files) and the
-    quarantine table's ``source`` partition likewise.  Returns rows read, written and
-    quarantined.
+    days are attached to ``table`` (re-loaded days are switched to the new files).  The
+    quarantine table has one partition per ``load``: repeating a load replaces its own rows
+    and keeps those of others.  Returns rows read, written and quarantined.
     """
     raw = spark.read.schema(LOGINS_SCHEMA).parquet(path)
     t = sql_datetime(F.col("login_date"))
@@ -76,7 +79,7 @@ def ingest_logins(spark: SparkSession, path: str, table: str, quarantine_table:
         F.array_sort(F.collect_set("login_day")).alias("days"),
     )
     run = f"{location}/runs/{work_path(spark, 'run').rsplit('-', 1)[-1]}"
-    rows.write.partitionBy("outcome", "login_day").parquet(run)
+    rows.hint("rebalance", "outcome", "login_day").write.partitionBy("outcome", "login_day").parquet(run)
     report = obs.get
     schema = T.StructType([
         T.StructField("phone_num", T.StringType()), T.StructField("login_time", T.TimestampType()),
@@ -89,20 +92,54 @@ def ingest_logins(spark: SparkSession, path: str, table: str, quarantine_table:
     quarantine_rows = f"{run}/outcome=quarantine/login_day=__HIVE_DEFAULT_PARTITION__"
     if not report["quarantined"]:
         spark.createDataFrame([], LOGINS_SCHEMA).write.parquet(quarantine_rows)
-    q_schema = T.StructType(LOGINS_SCHEMA.fields + [T.StructField("source", T.StringType())])
-    ensure_table(spark, quarantine_table, q_schema, ["source"], f"{location}/quarantine")
-    attach_partition(spark, quarantine_table, "source", source, quarantine_rows)
+    q_schema = T.StructType(LOGINS_SCHEMA.fields + [T.StructField("load", T.StringType())])
+    ensure_table(spark, quarantine_table, q_schema, ["load"], f"{location}/quarantine")
+    attach_partition(spark, quarantine_table, "load", load, quarantine_rows)
     spark.catalog.refreshTable(table)
     spark.catalog.refreshTable(quarantine_table)
     return {"read": report["read"], "written": report["written"], "quarantined": report["quarantined"]}
 
 
-def ingest_logins_job(spark, data_dir):
+def _ingested(spark, data_dir) -> tuple[str, str]:
+    """Load the folder's logins into new tables; their names: logins, quarantine."""
     location = work_path(spark, "logins_ingest")
     suffix = location.rsplit("-", 1)[-1]
-    table = f"logins_{suffix}"
-    ingest_logins(spark, table_path(data_dir, "logins"), table, f"logins_quarantine_{suffix}", location)
-    return spark.table(table).select("phone_num", "login_time", "login_day", "terminal", "province", "status")
+    table, quarantine = f"logins_{suffix}", f"logins_quarantine_{suffix}"
+    ingest_logins(spark, table_path(data_dir, "logins"), table, quarantine, location, load="logins")
+    return table, quarantine
+
+
+def ingest_logins_job(spark, data_dir):
+    logins = spark.table(_ingested(spark, data_dir)[0])
+    return logins.select("phone_num", "login_time", "login_day", "terminal", "province", "status")
+
+
+def login_quarantine_job(spark, data_dir):
+    """The login records that the ingest sets aside for their missing or invalid time."""
+    return spark.table(_ingested(spark, data_dir)[1]).select(*LOGIN_COLUMNS)
+
+
+LOGIN_QUARANTINE_SQL = r"""
+SELECT phone_num, login_date, terminal, province, status FROM logins
+WHERE login_date IS NULL OR NOT regexp_full_match(login_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+   OR try_strptime(login_date, '%Y-%m-%d %H:%M:%S') IS NULL
+"""
+
+
+def pseudonymised_logins(logins: DataFrame, secret: str = "demo-key") -> DataFrame:
+    """Login records with the phone number replaced by its HMAC-SHA-256 under ``secret``."""
+
+    def code(batch: pa.RecordBatch) -> pa.RecordBatch:
+        phones = batch.column(0).to_pylist()
+        codes = [None if p is None else hmac.new(secret.encode(), p.encode(), "sha256").hexdigest() for p in phones]
+        return pa.RecordBatch.from_arrays([pa.array(codes, pa.string()), *batch.columns[1:]], ["phone_code", *LOGIN_COLUMNS[1:]])
+
+    fields = [T.StructField("phone_code", T.StringType()), *LOGINS_SCHEMA.fields[1:]]
+    return logins.select(*LOGIN_COLUMNS).mapInArrow(lambda batches: map(code, batches), T.StructType(fields))
+
+
+def pseudonymised_logins_job(spark, data_dir):
+    return pseudonymised_logins(_logins(spark, data_dir))
 
 
 INGEST_LOGINS_SQL = r"""
@@ -231,7 +268,9 @@ FROM logins WHERE login_date IS NOT NULL
 # ---------------------------------------------------------------- phones across both logs
 def phones_in_both(logins: DataFrame, station_log: DataFrame) -> DataFrame:
     """Distinct phones present in both logs (exact text)."""
-    return logins.select(F.col("phone_num").alias("phone")).intersect(station_log.select("phone"))
+    phones = logins.select(F.col("phone_num").alias("phone")).distinct()
+    seen = station_log.select(F.col("phone").alias("__p")).distinct()
+    return phones.join(seen, F.col("phone").eqNullSafe(F.col("__p")), "left_semi")
 
 
 def phones_in_both_job(spark, data_dir):

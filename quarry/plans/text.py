@@ -129,13 +129,9 @@ def word_count_by_initial(lines: DataFrame, text_col: str = "value") -> DataFram
     return counts.withColumn("bucket", initial_bucket(F.col("word")))
 
 
-def write_by_initial(counts: DataFrame, path: str, files_per_bucket: int = 8) -> None:
-    """Write the counts as one ``bucket=<name>/`` folder per bucket.
-
-    With only three buckets, rows are spread over ``files_per_bucket`` writers per
-    bucket instead of one task per bucket.
-    """
-    write_routed(counts, "bucket", path, fmt="parquet", files_per_route=files_per_bucket)
+def write_by_initial(counts: DataFrame, path: str) -> None:
+    """Write the counts as one ``bucket=<name>/`` folder per bucket."""
+    write_routed(counts, "bucket", path, fmt="parquet")
 
 
 def word_count_by_initial_job(spark, data_dir):

@@ -75,12 +75,18 @@ def ingest_access_log(lines: DataFrame, location: str, mode: str = "errorifexist
     return dict(obs.get)
 
 
+def _written(spark: SparkSession, location: str, outcome: str) -> DataFrame:
+    """The rows of one outcome; with the schema declared, an outcome without rows is just empty."""
+    schema = classify_access_lines(spark.createDataFrame([], "line string")).schema.add("outcome", "string")
+    return spark.read.schema(schema).parquet(location).where(F.col("outcome") == outcome)
+
+
 def read_parsed(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/outcome=parsed").select(*ACCESS_COLUMNS)
+    return _written(spark, location, "parsed").select(*ACCESS_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/outcome=rejected").select("line", "reject_reason")
+    return _written(spark, location, "rejected").select("line", "reject_reason")
 
 
 def register_access_tables(spark: SparkSession, location: str, parsed_table: str, quarantine_table: str) -> None:
@@ -183,9 +189,9 @@ def visits_by_host(lines: DataFrame) -> DataFrame:
     return lines_with_host(lines).groupBy("host").agg(F.count("*").alias("requests"))
 
 
-def write_lines_by_host(lines: DataFrame, path: str, files_per_host: int = 4) -> None:
+def write_lines_by_host(lines: DataFrame, path: str) -> None:
     """Write the counted lines as text, one ``host=<host>/`` folder per host."""
-    write_routed(lines_with_host(lines), "host", path, fmt="text", files_per_route=files_per_host)
+    write_routed(lines_with_host(lines), "host", path, fmt="text")
 
 
 def visits_by_host_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,9 +308,8 @@ def host_bytes_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the access-log parser rejects, each with the first rule it fails."""
-    location = work_path(spark, "access_rejects")
-    ingest_access_log(_lines(spark, data_dir), location)
-    return read_rejected(spark, location)
+    lines = classify_access_lines(_lines(spark, data_dir))
+    return lines.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason")
 
 
 ACCESS_REJECTS_SQL = r"""

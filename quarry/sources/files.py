@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,8 +48,11 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
              header: bool = True) -> DataFrame:
-    """CSV with a header; without a schema every column is read as text."""
-    reader = spark.read.option("header", header).option("sep", sep).option("escape", '"')
+    """CSV with a header; without a schema every column is read as text.
+
+    Values may hold line breaks, so a file is read by one task: keep the files moderate.
+    """
+    reader = spark.read.option("header", header).option("sep", sep).option("escape", '"').option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -58,9 +61,18 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = ",") -> None:
     """CSV with a header line.  The default mode fails when ``path`` exists.
 
-    Quotes are escaped by doubling, so values with commas or quotes read back unchanged.
+    Quotes are escaped by doubling and outer spaces are kept, so text reads back unchanged.
+    Floating-point numbers are written without an exponent where 38 digits suffice.
     """
-    df.write.mode(mode).option("header", True).option("sep", sep).option("escape", '"').csv(path)
+    numbers = {f.name: _plain_number(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    writer = df.withColumns(numbers).write.mode(mode).option("header", True).option("sep", sep).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
+def _plain_number(value: Column) -> Column:
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
 
 
 def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

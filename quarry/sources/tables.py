@@ -33,11 +33,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a file stream.
 
-    A file stream must be pointed at a directory; ``pathGlobFilter`` narrows it to the
-    table's files, and the schema comes from a batch read of the same files.
+    The table may be one file or a folder of files.  A file stream takes a plain path for a
+    folder, so the path is written as a pattern, which fits both forms.  The schema comes from
+    a batch read of the same files.
     """
     schema = load_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name).removesuffix("t") + "[t]")

@@ -1,9 +1,8 @@
 """Streaming jobs over the camera message log.
 
 Delivery is at least once: a message may arrive again, identical in every column.
-Redeliveries are removed by (topic, partition, offset) with state bounded by a
-watermark on the broker timestamp (copies carry the same timestamp, so a copy arriving
-after the watermark has passed its original is dropped, as it should be).
+Redeliveries are removed by (topic, partition, offset).  A partition may lag behind the
+others by any time, so the keys seen stay in the state (RocksDB, on disk) for good.
 """
 
 from __future__ import annotations
@@ -20,18 +19,18 @@ from quarry.streaming.runner import changelog_each_batch, latest_by_key, with_tr
 KEY = ["topic", "partition", "offset"]
 
 
-def unique_messages(stream: DataFrame, redelivery_horizon: str = "3 days") -> DataFrame:
+def unique_messages(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message (same topic, partition and offset)."""
-    return stream.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(KEY)
+    return stream.dropDuplicates(KEY)
 
 
-def device_event_counts(stream: DataFrame, out_path: str, checkpoint: str, redelivery_horizon: str = "3 days",
+def device_event_counts(stream: DataFrame, out_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Person events per UTC start date, each message counted once.
 
     Dates whose count changed are published after every batch (update-mode changelog).
     """
-    ev = classify_camera_messages(unique_messages(stream, redelivery_horizon))
+    ev = classify_camera_messages(unique_messages(stream))
     counted = ev.where(~F.col("malformed") & F.coalesce(F.col("has_person"), F.lit(False))
                        & F.col("start_time").isNotNull())
     agg = counted.groupBy(utc_date(F.col("start_time")).alias("start_date")).agg(F.count("*").alias("events"))
@@ -43,7 +42,7 @@ def device_event_counts(stream: DataFrame, out_path: str, checkpoint: str, redel
     return with_trigger(writer, trigger).start()
 
 
-def camera_resumable_sink(stream: DataFrame, out_path: str, checkpoint: str, redelivery_horizon: str = "3 days",
+def camera_resumable_sink(stream: DataFrame, out_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Store each message once: decoded rows under ``<out>/decoded``, malformed ones under
     ``<out>/quarantine``, one ``batch_id=<n>`` folder per micro-batch.
@@ -51,7 +50,7 @@ def camera_resumable_sink(stream: DataFrame, out_path: str, checkpoint: str, red
     The de-duplication state lives in the checkpoint, and a re-run batch replaces its
     own folders, so stops, restarts and retries leave every message stored once.
     """
-    classified = classify_camera_messages(unique_messages(stream, redelivery_horizon))
+    classified = classify_camera_messages(unique_messages(stream))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -1,5 +1,6 @@
 """Domain jobs on small made-up rows that exercise the awkward cases."""
 
+import datetime as dt
 import json
 import math
 import os
@@ -182,10 +183,58 @@ def test_login_ingest_single_pass_and_rerun(spark, tmp_out):
     spark.createDataFrame(rows, telecom.LOGINS_SCHEMA).write.parquet(src)
     name = f"logins_{uuid.uuid4().hex[:8]}"
     base = os.path.join(tmp_out, name)
-    assert telecom.ingest_logins(spark, src, name, name + "_q", base) == {"read": 3, "written": 2, "quarantined": 1}
+    assert telecom.ingest_logins(spark, src, name, name + "_q", base, "first") == {"read": 3, "written": 2, "quarantined": 1}
     again = os.path.join(tmp_out, "logins_again")
     spark.createDataFrame(rows[:1], telecom.LOGINS_SCHEMA).write.parquet(again)
-    assert telecom.ingest_logins(spark, again, name, name + "_q", base) == {"read": 1, "written": 1, "quarantined": 0}
+    assert telecom.ingest_logins(spark, again, name, name + "_q", base, "second") == {"read": 1, "written": 1, "quarantined": 0}
     got = sorted((str(r["login_day"]), r["terminal"]) for r in spark.table(name).collect())
     assert got == [("2024-03-01", "ios"), ("2024-03-02", "android")]
-    assert spark.table(name + "_q").count() == 0
+    assert [r["load"] for r in spark.table(name + "_q").collect()] == ["first"]
+
+
+def test_ad_log_times_beyond_year_9999(spark, tmp_out):
+    # made-up rows: the last millisecond a timestamp holds, and the next one
+    rows = [("9223372036854775", "A", "c", "u", "1"), ("9223372036854776", "A", "c", "u", "1"), ("253402300800000", "A", "c", "u", "2")]
+    name = f"ads_{uuid.uuid4().hex[:8]}"
+    raw = spark.createDataFrame(rows, "ts string, province string, city string, user_id string, ad_id string")
+    report = ads.ingest_ad_log(spark, raw, name, name + "_q", os.path.join(tmp_out, name), "far")
+    assert report == {"read": 3, "written": 2, "quarantined": 1}
+    assert sorted(r.ad_id for r in spark.table(name).select("ad_id").collect()) == ["1", "2"]
+
+
+@pytest.mark.parametrize("line, parsed", [("20240301000000|1.2.3.4|http://a.example/|200|5|-", 1), ("", 0)])
+def test_access_log_with_one_outcome_only(spark, tmp_out, line, parsed):
+    location = os.path.join(tmp_out, "log")
+    weblogs.ingest_access_log(spark.createDataFrame([(line,)], "line string"), location)
+    names = [f"t_{uuid.uuid4().hex[:8]}" for _ in range(2)]
+    weblogs.register_access_tables(spark, location, *names)
+    assert [spark.table(n).count() for n in names] == [parsed, 1 - parsed]
+    assert weblogs.read_parsed(spark, location).count() == parsed
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    from quarry.functions.camera import classify_camera_messages
+
+    # made-up message values: the first three are objects, the others are malformed
+    texts = ["{}", ' {"a": [1]} ', '{"devices": null}', "{} x", "{}{}", "{'a': 1}", "{}]", "[]", "null", "1", "", '{"a"', None]
+    rows = [("t", 0, i, None, None if x is None else bytearray(x.encode())) for i, x in enumerate(texts)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    assert [r.offset for r in classify_camera_messages(df).where("not malformed").orderBy("offset").collect()] == [0, 1, 2]
+
+
+def test_csv_keeps_spaces_line_breaks_and_large_numbers(spark, tmp_out):
+    from quarry.sources.files import scan_csv, write_csv
+
+    rows = [(" Ann ", 12345678.0), ('a\n"b",c', 0.00001), (None, None)]
+    path = os.path.join(tmp_out, "csv")
+    write_csv(spark.createDataFrame(rows, "name string, sal double"), path)
+    got = {(r.name, r.sal) for r in (r for r in scan_csv(spark, path).toDF("name", "sal").collect())}
+    assert got == {(" Ann ", "12345678.0"), ('a\n"b",c', "0.00001"), (None, None)}
+
+
+def test_fee_uses_the_whole_discount(spark):
+    from quarry.plans.sales import top_agent_in_period
+
+    rows = [(1, 1, dt.date(1995, 3, 2), 100.0, 0.045)]
+    df = spark.createDataFrame(rows, "l_partkey long, l_suppkey long, l_shipdate date, l_extendedprice double, l_discount double")
+    assert str(top_agent_in_period(df).first().total_fee) == "4.50"

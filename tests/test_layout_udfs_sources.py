@@ -39,7 +39,7 @@ def test_partition_counts_and_clustering(spark):
 def test_routed_write_one_folder_per_value(spark, tmp_out):
     df = spark.createDataFrame([("a.example", "l1"), ("b.example", "l2"), ("a.example", "l3")], "host string, line string")
     path = os.path.join(tmp_out, "routed")
-    write_routed(df.select("line", "host"), "host", path, fmt="text", files_per_route=2)
+    write_routed(df.select("line", "host"), "host", path, fmt="text")
     a = spark.read.text(os.path.join(path, "host=a.example")).collect()
     assert sorted(r[0] for r in a) == ["l1", "l3"]
 

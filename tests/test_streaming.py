@@ -1,5 +1,6 @@
 """Streaming pipelines: restarts, retried batches, late rows and redeliveries."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -77,7 +78,7 @@ def test_retried_batch_is_inserted_once(spark):
     suffix = uuid.uuid4().hex[:8].upper()
     table, log = f"M_{suffix}", f"L_{suffix}"
     ensure_movie_tables(spark, url, table, log, "org.apache.derby.iapi.jdbc.AutoloadedDriver")
-    publish = transactional_batch_writer(url, table, log)
+    publish = transactional_batch_writer(url, table, log, "one")
     # made-up movie rows with an apostrophe and an emoji
     batch = spark.createDataFrame([(1, "Tom's 😀", "Comedy"), (2, "B", "Drama")], "id long, name string, info string")
     publish(batch, 0)
@@ -137,31 +138,42 @@ def test_word_counts_match_plain_python(spark):
     assert {r["word"]: r["count"] for r in word_counts(df).collect()} == want
 
 
-def test_top_ads_ranked_once_final_and_completed_at_end(spark, tmp_out):
-    src, counts, ranked, ckpt = (os.path.join(tmp_out, d) for d in ("in", "counts", "ranked", "ckpt"))
+def test_late_rows_reach_the_ranking_of_their_window(spark, tmp_out):
+    src, counts, ckpt = (os.path.join(tmp_out, d) for d in ("in", "counts", "ckpt"))
     schema = "ts string, province string, city string, user_id string, ad_id string"
     base = 1709251200000  # 2024-03-01 00:00:00 UTC in epoch milliseconds
-    first = [(str(base + s * 1000), "p", "c", "u", ad) for s, ad in [(1, "a"), (2, "b"), (3, "a"), (12, "c"), (25, "c")]]
-    spark.createDataFrame(first, schema).write.mode("append").parquet(src)
+    far = 4102444800000 - base  # the year 2100
+    for batch in ([(1000, "a"), (2000, "b"), (3000, "a")], [(far, "z")], [(4000, "b"), (5000, "b"), (6000, "b")]):
+        rows = [(str(base + ms), "p", "c", "u", ad) for ms, ad in batch]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        drain(ad_streams.sliding_top_ads(spark.readStream.schema(schema).parquet(src), counts, ckpt))
+    top = ad_streams.read_top_ads(spark, counts).where("window_start = timestamp'2024-03-01 00:00:00'").orderBy("position")
+    assert [(r.ad_id, r.clicks) for r in top.collect()] == [("b", 4), ("a", 2)]
 
-    def stream():
-        return spark.readStream.schema(schema).parquet(src)
 
-    drain(ad_streams.sliding_top_ads(stream(), counts, ckpt, ranked, lateness_seconds=60))
-    # five minutes later: the early windows are now final and get ranked by this batch
-    later = [(str(base + s * 1000), "p", "c", "u", ad) for s, ad in [(300, "z"), (301, "z"), (5, "b")]]
-    spark.createDataFrame(later, schema).write.mode("append").parquet(src)
-    drain(ad_streams.sliding_top_ads(stream(), counts, ckpt, ranked, lateness_seconds=60))
-    published = spark.read.parquet(ranked)
-    assert published.count() > 0
-    got = ad_streams.read_top_ads(spark, counts, ranked)
-    assert got.groupBy("window_start", "position").count().where("count > 1").count() == 0
-    want = ad_streams.rank_final_windows(spark, counts)
+def test_table_stored_as_several_files_streams_like_one_file(spark, tmp_out, small_dir):
+    from quarry.sources.tables import load_stream, load_table
+
+    whole = load_table(spark, small_dir, "ad_log")
+    whole.repartition(3).write.parquet(os.path.join(tmp_out, "ad_log.parquet"))
+    for folder in (small_dir, tmp_out):
+        out, ckpt = os.path.join(tmp_out, uuid.uuid4().hex), os.path.join(tmp_out, uuid.uuid4().hex)
+        query = load_stream(spark, folder, "ad_log").writeStream.format("parquet").option("checkpointLocation", ckpt)
+        drain(query.trigger(availableNow=True).start(out))
+        assert spark.read.parquet(out).count() == whole.count()
 
-    def rows(d):
-        return sorted(tuple(str(x) for x in r) for r in d.collect())
 
-    assert rows(got) == rows(want)
+def test_lagging_partition_and_redelivery(spark, tmp_out):
+    from quarry.streaming.camera import camera_resumable_sink, read_stored_events
+
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    src, out, ckpt = (os.path.join(tmp_out, d) for d in ("in", "out", "ckpt"))
+    # made-up messages: partition 1 first delivers 20 days behind partition 0, then once more
+    message = lambda p, day: ("t", p, 1, dt.datetime(2024, 3, day), None, bytearray(b'{"devices": null}'))
+    for batch in ([message(0, 25)], [message(1, 5)], [message(1, 5)]):
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(src)
+        drain(camera_resumable_sink(spark.readStream.schema(schema).parquet(src), out, ckpt))
+    assert sorted(r.partition for r in read_stored_events(spark, out).collect()) == [0, 1]
 
 
 def test_compacted_changelog_reads_the_same(spark, tmp_out):
