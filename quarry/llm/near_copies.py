@@ -21,8 +21,9 @@ from quarry.sources.tables import load_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# A pair that shares half of its shingles meets in one of 24 keys with probability 0.999.
-KEYS = 24
+# With one word in ten changed, two texts still share over 0.4 of their shingles, and miss each
+# other in all of 48 keys with probability 0.0001.
+KEYS = 48
 
 
 def _odd_numbers(n: int, seed: int) -> np.ndarray:
@@ -44,11 +45,17 @@ def order_keys(words: np.ndarray, keys: int = KEYS, width: int = SHINGLE_WORDS)
     labelled = shingles + occurrence * np.uint64(0x9E3779B97F4A7C15)
     labelled ^= labelled >> np.uint64(29)
     found = np.empty(keys, np.uint64)
+    if n < 3:
+        found[:] = (shingles * _FACTORS[:n]).sum()
+        return (found * _odd_numbers(keys, 2)).view(np.int64)
     factors = _odd_numbers(keys, 2)
-    for k, factor in enumerate(factors):
-        values = labelled * factor
-        least = np.sort(np.argpartition(values, 1)[:2]) if n > 2 else np.arange(n)
-        found[k] = (shingles[least] * _FACTORS[: len(least)]).sum()
+    step = max(1, 2**20 // n)  # so that long texts need no more memory
+    for k in range(0, keys, step):
+        values = factors[k : k + step, None] * labelled
+        one = values.argmin(1)
+        values[np.arange(len(one)), one] = 2**64 - 1
+        two = values.argmin(1)
+        found[k : k + step] = shingles[np.minimum(one, two)] * _FACTORS[0] + shingles[np.maximum(one, two)] * _FACTORS[1]
     return (found * factors).view(np.int64)
 
 
