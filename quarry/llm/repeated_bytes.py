@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_values
+from quarry.session import checkpoint_root
 from quarry.sources.tables import load_table
 
 LENGTH = 100
@@ -28,6 +29,8 @@ SAMPLE = 32
 BUCKET_BYTES = 32 << 20
 # Low bits of a sort key that hold the position: Spark strings have less than 2**31 bytes.
 PLACE = np.uint64(2**31 - 1)
+# Low bits of a block's hash that hold the number of its stretches.
+COUNT = 2**12 - 1
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -56,10 +59,10 @@ class Hashes:
 
 
 def blocks(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Sampled string, whole block, first stretch and number of stretches of every block."""
+    """Sampled string, block hash (with the number of stretches) and first stretch of every block."""
     stretches = len(raw) - length + 1
     if stretches < 1:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int32, np.int32))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int32))
     hashes = Hashes(raw)
     strings = _mix((hashes.sums[SAMPLE:] - hashes.sums[:-SAMPLE]) * hashes.inverses[: len(raw) - SAMPLE + 1])
     # Sliding minimum over the strings of a stretch, in doubling steps; the leftmost wins a tie.
@@ -74,7 +77,8 @@ def blocks(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     at = sampled[starts]
     whole = hashes.of(starts, starts + counts - 1 + length)
     whole = _mix(whole + counts.astype(np.uint64) * hashes.letters[1] + (at - starts).astype(np.uint64) * hashes.letters[2])
-    return strings[at].view(np.int64), whole.view(np.int64), starts.astype(np.int32), counts.astype(np.int32)
+    whole = whole & ~np.uint64(COUNT) | counts.astype(np.uint64)
+    return strings[at].view(np.int64), whole.view(np.int64), starts.astype(np.int32)
 
 
 def repeats_in_bucket(table: pa.Table, length: int) -> pa.RecordBatch:
@@ -115,23 +119,28 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             found = [blocks(np.frombuffer((text or "").encode(), np.uint8), length) for text in batch.column(1).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, t) for t in ("i8", "i8", "i4", "i4")]
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, t) for t in ("i8", "i8", "i4")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), *map(pa.array, columns)], names=["id", "sampled", "block", "start", "stretches"]
+                [batch.column(0).take(pa.array(rows)), *map(pa.array, columns)], names=["id", "sampled", "block", "start"]
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    found = docs.filter("id is not null").mapInArrow(sample, f"id {id_type}, sampled long, block long, start int, stretches int")
+    found = docs.filter("id is not null").mapInArrow(sample, f"id {id_type}, sampled long, block long, start int")
     place = F.struct("id", "start")
     ranked = found.withColumn("first", F.min(place).over(Window.partitionBy("sampled", "block")))
     alike = Window.partitionBy("sampled")
     ranked = ranked.withColumn("contested", F.min("block").over(alike) != F.max("block").over(alike))
-    whole = ranked.filter(place != F.col("first")).select("id", "start", "stretches")
-    partly = ranked.filter((place == F.col("first")) & F.col("contested")).groupBy("id")
+    repeated, stretches = place != F.col("first"), F.col("block").bitwiseAND(F.lit(COUNT)).cast("int").alias("stretches")
+    checkpoint_root(docs.sparkSession)
+    judged = ranked.filter(repeated | F.col("contested")).select("id", "start", stretches, "sampled", repeated.alias("repeated"))
+    judged = judged.checkpoint()
+    whole = judged.filter("repeated").select("id", "start", "stretches")
+    partly = judged.filter("not repeated").groupBy("id")
     partly = partly.agg(F.collect_set(F.struct("start", "stretches", "sampled")).alias("parts"))
+    # An outer join like the one that removes the passages: the two share one shuffle of the texts.
     content = (
-        docs.join(partly, "id").select("id", F.encode("text", "utf-8").alias("raw"), F.explode("parts").alias("p"))
-        .select("id", "p.*", F.substring("raw", F.col("p.start") + 1, F.col("p.stretches") + length - 1).alias("content"))
+        docs.join(partly, "id", "left").select("id", F.encode("text", "utf-8").alias("raw"), F.explode_outer("parts").alias("p"))
+        .filter("p is not null").select("id", "p.*", F.substring("raw", F.col("p.start") + 1, F.col("p.stretches") + length - 1).alias("content"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +171,8 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, text: str = "text", key:
     bytes, which may cut a character of several bytes.  A null text counts as empty.  Texts
     without a key are neither searched nor changed; rows that share key and text are one.
     """
-    if length < 2 * SAMPLE:
-        raise ValueError(f"length must be at least {2 * SAMPLE}")
+    if not 2 * SAMPLE <= length <= COUNT:
+        raise ValueError(f"length must be from {2 * SAMPLE} to {COUNT}")
     docs = df.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     runs = repeated_stretches(docs, length).groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stretches").alias("stretches")
