@@ -100,10 +100,14 @@ def test_edit_distance_against_the_full_table():
 def test_near_copies_share_a_class(spark):
     rnd = random.Random(6)
     texts = []
-    for group in range(40):  # an original, an exact copy, copies with 4% and 10% of the words changed
+    for group in range(40):  # an original, a copy in capitals, copies with 8 and with 20 words changed
         words = made_up(100 + group, 200).split()
-        change = lambda share: " ".join("new" + str(rnd.random()) if rnd.random() < share else w for w in words)
-        texts += [" ".join(words), " ".join(words).upper(), change(0.04), change(0.1)]
+
+        def change(n):
+            places = set(rnd.sample(range(200), n))
+            return " ".join(f"new{rnd.random()}" if i in places else w for i, w in enumerate(words))
+
+        texts += [" ".join(words), " ".join(words).upper(), change(8), change(20)]
     docs = frame(spark, [*texts, None, "", "", "one", "one"], [*range(160), 160, 161, 162, 163, 164])
     got = {r.doc_id: r.class_id for r in near_copies.copy_classes(docs.union(docs.limit(3))).collect()}
     assert got == {**{i: i // 4 * 4 for i in range(160)}, 160: 160, 161: 161, 162: 162, 163: 163, 164: 163}
