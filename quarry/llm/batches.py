@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules["quarry.llm"])
 
 
+# Rows worked on at a time: few enough that long texts and their results fit in memory.
+SLICE = 1000
+
+
 def map_values(df: DataFrame, value: str, schema: str, make: Callable[[], Callable], keep: str = "doc_id") -> DataFrame:
     """Column ``keep`` and the columns of ``schema``, computed from column ``value`` row by row.
 
@@ -26,7 +30,7 @@ def map_values(df: DataFrame, value: str, schema: str, make: Callable[[], Callab
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, arrow = make(), to_arrow_schema(out)
-        for batch in batches:
+        for batch in (whole.slice(i, SLICE) for whole in batches for i in range(0, whole.num_rows, SLICE)):
             rows = [compute(v) for v in batch.column(1).to_pylist()]
             columns = list(zip(*rows)) if rows else [[] for _ in range(len(out) - 1)]
             arrays = [pa.array(c, f.type) for c, f in zip(columns, list(arrow)[1:])]
