@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ SAMPLE = 32
 BUCKET_BYTES = 32 << 20
 # Low bits of a sort key that hold the position: Spark strings have less than 2**31 bytes.
 PLACE = np.uint64(2**31 - 1)
-# Low bits of a block's hash that hold the number of its stretches.
-COUNT = 2**12 - 1
+# Low bits of a block's hash: the number of its stretches, and whether it is known to repeat.
+COUNT, KNOWN = 2**12 - 1, 2**12
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -77,10 +78,29 @@ def blocks(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     at = sampled[starts]
     whole = hashes.of(starts, starts + counts - 1 + length)
     whole = _mix(whole + counts.astype(np.uint64) * hashes.letters[1] + (at - starts).astype(np.uint64) * hashes.letters[2])
-    whole = whole & ~np.uint64(COUNT) | counts.astype(np.uint64)
+    whole = whole & ~np.uint64(COUNT | KNOWN) | counts.astype(np.uint64)
     return strings[at].view(np.int64), whole.view(np.int64), starts.astype(np.int32)
 
 
+def settle_known(ids: pa.Array, sampled: np.ndarray, block: np.ndarray, start: np.ndarray) -> None:
+    """Mark the blocks that stand earlier among these rows, and deal them out evenly.
+
+    So each batch sends one row per distinct block to the place where blocks are compared,
+    however often the block occurs.
+    """
+    rank = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)
+    order = np.lexsort((start, rank, block, sampled))
+    same = (sampled[order[1:]] == sampled[order[:-1]]) & (block[order[1:]] == block[order[:-1]])
+    later = np.flatnonzero(same)
+    # The first place of a run of equal blocks, and the rows that merely repeat it, stay.
+    opens = np.concatenate([[0], np.flatnonzero(~same) + 1])
+    leader = opens[np.searchsorted(opens, later + 1, side="right") - 1]
+    at_leader = (rank[order[later + 1]] == rank[order[leader]]) & (start[order[later + 1]] == start[order[leader]])
+    known = order[later[~at_leader] + 1]
+    block[known] |= KNOWN
+    sampled[known] = _mix(sampled[known].view(np.uint64) + start[known].astype(np.uint64) + rank[known].astype(np.uint64)).view(np.int64)
+
+
 def repeats_in_bucket(table: pa.Table, length: int) -> pa.RecordBatch:
     """Runs of stretches that stand earlier in the bucket; rows are in order of place."""
     sampled = table.column("sampled").to_numpy()
@@ -120,9 +140,10 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             found = [blocks(np.frombuffer((text or "").encode(), np.uint8), length) for text in batch.column(1).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, t) for t in ("i8", "i8", "i4")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), *map(pa.array, columns)], names=["id", "sampled", "block", "start"]
-            )
+            ids = batch.column(0).take(pa.array(rows, pa.int64()))
+            if len(rows):
+                settle_known(ids, *columns)
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["id", "sampled", "block", "start"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     found = docs.filter("id is not null").mapInArrow(sample, f"id {id_type}, sampled long, block long, start int")
@@ -130,7 +151,8 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ranked = found.withColumn("first", F.min(place).over(Window.partitionBy("sampled", "block")))
     alike = Window.partitionBy("sampled")
     ranked = ranked.withColumn("contested", F.min("block").over(alike) != F.max("block").over(alike))
-    repeated, stretches = place != F.col("first"), F.col("block").bitwiseAND(F.lit(COUNT)).cast("int").alias("stretches")
+    repeated = (place != F.col("first")) | (F.col("block").bitwiseAND(F.lit(KNOWN)) != 0)
+    stretches = F.col("block").bitwiseAND(F.lit(COUNT)).cast("int").alias("stretches")
     checkpoint_root(docs.sparkSession)
     judged = ranked.filter(repeated | F.col("contested")).select("id", "start", stretches, "sampled", repeated.alias("repeated"))
     judged = judged.checkpoint()
