@@ -21,6 +21,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     checkpoint_root(links.sparkSession)
     ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).filter("a <> b")
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
+    links = links.checkpoint()  # the first round reads the links more than once
     before = None
     while True:
         links = _tie_smaller(_tie_larger(links)).checkpoint()
