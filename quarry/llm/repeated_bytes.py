@@ -9,6 +9,8 @@ the stretch, so equal stretches have their sample at the same place, wherever th
    place; all stretches of all but the first are repeats.
 2. Where *different* blocks share a sampled string, their stretches may still be equal in
    part.  Only these blocks are compared in full, one bucket of sampled strings at a time.
+3. Buckets too large for that (a passage that very many documents share, each with other words
+   around it) are compared stretch by stretch in a shuffle, which has no large groups.
 """
 
 from __future__ import annotations
@@ -27,7 +29,11 @@ from quarry.sources.tables import load_table
 
 LENGTH = 100
 SAMPLE = 32
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 4 << 20
+# Blocks with one sampled string that are still compared in one place.
+CROWD = 10_000
+# Long texts are cut into blocks piece by piece, so that memory does not grow with them.
+PIECE = 1 << 18
 # Low bits of a sort key that hold the position: Spark strings have less than 2**31 bytes.
 PLACE = np.uint64(2**31 - 1)
 # Low bits of a block's hash: the number of its stretches, and whether it is known to repeat.
@@ -60,7 +66,19 @@ class Hashes:
 
 
 def blocks(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Sampled string, block hash (with the number of stretches) and first stretch of every block."""
+    """Sampled string, block hash (with the number of stretches) and first stretch of every block.
+
+    A block ends where a piece of a long text does; what it has in common with a longer one is
+    found where blocks are compared in full.
+    """
+    pieces = []
+    for begin in range(0, max(1, len(raw) - length + 1), PIECE):
+        sampled, block, start = _blocks_of_piece(raw[begin : begin + PIECE + length - 1], length)
+        pieces.append((sampled, block, start + np.int32(begin)))
+    return tuple(map(np.concatenate, zip(*pieces)))
+
+
+def _blocks_of_piece(raw: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     stretches = len(raw) - length + 1
     if stretches < 1:
         return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int32))
@@ -101,17 +119,22 @@ def settle_known(ids: pa.Array, sampled: np.ndarray, block: np.ndarray, start: n
     sampled[known] = _mix(sampled[known].view(np.uint64) + start[known].astype(np.uint64) + rank[known].astype(np.uint64)).view(np.int64)
 
 
-def repeats_in_bucket(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Runs of stretches that stand earlier in the bucket; rows are in order of place."""
-    sampled = table.column("sampled").to_numpy()
-    starts, counts = table.column("start").to_numpy().astype(np.int64), table.column("stretches").to_numpy().astype(np.int64)
+def stretch_keys(table: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """For every stretch of the blocks in ``table``: its row, its place in the block, its hash."""
+    sampled, counts = table.column("sampled").to_numpy(), table.column("stretches").to_numpy().astype(np.int64)
     content = table.column("content").to_pylist()
     offsets = np.cumsum([0, *map(len, content)])[:-1]
     hashes = Hashes(np.frombuffer(b"".join(content), np.uint8))
     row = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = offsets[row] + within
-    keys = _mix(hashes.of(at, at + length) + sampled.view(np.uint64)[row] * hashes.letters[3])
+    return row, within, _mix(hashes.of(at, at + length) + sampled.view(np.uint64)[row] * hashes.letters[3])
+
+
+def repeats_in_bucket(table: pa.Table, length: int) -> pa.RecordBatch:
+    """Runs of stretches that stand earlier in the bucket; rows are in order of place."""
+    starts = table.column("start").to_numpy().astype(np.int64)
+    row, within, keys = stretch_keys(table, length)
     order = np.argsort(keys, kind="stable")
     repeated = np.zeros(len(row), bool)
     repeated[order[1:]] = keys[order[1:]] == keys[order[:-1]]
@@ -129,10 +152,33 @@ def repeats_in_bucket(table: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
-def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeats_in_crowd(content: DataFrame, length: int) -> DataFrame:
+    """``id, start, stretches``: the stretches of ``content`` that stand earlier, one a row.
+
+    Equal stretches are settled within each batch first, as blocks are.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                row, within, keys = stretch_keys(batch, length)
+                ids, keys, known = batch.column("id").take(pa.array(row)), keys.view(np.int64), np.zeros(len(row), np.int64)
+                start = (batch.column("start").to_numpy()[row] + within).astype(np.int32)
+                settle_known(ids, keys, known, start)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(start), pa.array(keys), pa.array(known > 0)], names=["id", "start", "key", "known"])
+
+    id_type = content.schema["id"].dataType.simpleString()
+    rows = content.mapInArrow(hashed, f"id {id_type}, start int, key long, known boolean")
+    place = F.struct("id", "start")
+    first = rows.withColumn("first", F.min(place).over(Window.partitionBy("key")))
+    return first.filter(F.col("known") | (place != F.col("first"))).select("id", "start", F.lit(1).alias("stretches"))
+
+
+def repeated_stretches(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``id, start, stretches``: runs of stretches of ``docs(id, text)`` that stand earlier.
 
-    "Earlier" is a smaller id, or the same id and a smaller start.
+    "Earlier" is a smaller id, or the same id and a smaller start.  ``crowd`` says how many
+    blocks may be compared in one place; the result does not depend on it.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +197,15 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ranked = found.withColumn("first", F.min(place).over(Window.partitionBy("sampled", "block")))
     alike = Window.partitionBy("sampled")
     ranked = ranked.withColumn("contested", F.min("block").over(alike) != F.max("block").over(alike))
+    ranked = ranked.withColumn("crowded", F.count("*").over(alike) > crowd)
     repeated = (place != F.col("first")) | (F.col("block").bitwiseAND(F.lit(KNOWN)) != 0)
     stretches = F.col("block").bitwiseAND(F.lit(COUNT)).cast("int").alias("stretches")
     checkpoint_root(docs.sparkSession)
-    judged = ranked.filter(repeated | F.col("contested")).select("id", "start", stretches, "sampled", repeated.alias("repeated"))
+    judged = ranked.filter(repeated | F.col("contested")).select("id", "start", stretches, "sampled", "crowded", repeated.alias("repeated"))
     judged = judged.checkpoint()
     whole = judged.filter("repeated").select("id", "start", "stretches")
     partly = judged.filter("not repeated").groupBy("id")
-    partly = partly.agg(F.collect_set(F.struct("start", "stretches", "sampled")).alias("parts"))
+    partly = partly.agg(F.collect_set(F.struct("start", "stretches", "sampled", "crowded")).alias("parts"))
     # An outer join like the one that removes the passages: the two share one shuffle of the texts.
     content = (
         docs.join(partly, "id", "left").select("id", F.encode("text", "utf-8").alias("raw"), F.explode_outer("parts").alias("p"))
@@ -181,11 +228,14 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield repeats_in_bucket(pa.Table.from_batches(held), length)
 
-    buckets = content.repartition("sampled").dropDuplicates(["sampled", "id", "start"]).sortWithinPartitions("sampled", "id", "start")
-    return whole.union(buckets.mapInArrow(compare, f"id {id_type}, start int, stretches int"))
+    buckets = content.filter("not crowded").repartition("sampled").dropDuplicates(["sampled", "id", "start"]).sortWithinPartitions("sampled", "id", "start")
+    partial = buckets.mapInArrow(compare, f"id {id_type}, start int, stretches int")
+    return whole.union(partial).union(repeats_in_crowd(content.filter("crowded"), length))
 
 
-def remove_repeats(df: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeats(
+    df: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id", crowd: int = CROWD
+) -> DataFrame:
     """Columns ``key, n_bytes, n_removed, n_spans, kept``: the texts without repeated passages.
 
     Removed is every byte inside a string of ``length`` bytes that also starts earlier, in a
@@ -196,7 +246,7 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, text: str = "text", key:
     if not 2 * SAMPLE <= length <= COUNT:
         raise ValueError(f"length must be from {2 * SAMPLE} to {COUNT}")
     docs = df.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    runs = repeated_stretches(docs, length).groupBy("id").agg(
+    runs = repeated_stretches(docs, length, crowd).groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stretches").alias("stretches")
     )
     value = F.struct("text", "starts", "stretches").alias("value")

@@ -133,7 +133,9 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert none.count() == 0
 
 
-def test_repeated_passages_against_a_plain_scan(spark):
+@pytest.mark.parametrize("crowd, piece", [(repeated_bytes.CROWD, repeated_bytes.PIECE), (2, 1000)])
+def test_repeated_passages_against_a_plain_scan(spark, monkeypatch, crowd, piece):
+    monkeypatch.setattr(repeated_bytes, "PIECE", piece)
     rnd = random.Random(8)
     passages = [made_up(50 + i, 30) for i in range(5)]
     texts = [made_up(400 + i, 20) + "".join(p[rnd.randrange(60) :] for p in rnd.choices(passages, k=3)) for i in range(40)]
@@ -147,7 +149,7 @@ def test_repeated_passages_against_a_plain_scan(spark):
             seen.add(raw[at : at + 100])
         spans = sum(b - 1 not in gone for b in gone)
         want[i] = (len(raw), len(gone), spans, bytes(c for k, c in enumerate(raw) if k not in gone))
-    rows = repeated_bytes.remove_repeats(frame(spark, texts)).collect()
+    rows = repeated_bytes.remove_repeats(frame(spark, texts), crowd=crowd).collect()
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows}
     assert {i: (g[0], g[1], hashlib.md5(g[3]).digest()) for i, g in got.items()} == {
         i: (w[0], w[1], hashlib.md5(w[3]).digest()) for i, w in want.items()
