@@ -1,6 +1,5 @@
 """Joins that need more than one ``DataFrame.join`` call.
 
-* :func:`broadcast_if_small` -- broadcast a side only after checking its row count.
 * :func:`join_keys` -- inner/left/right equi-join with optional null-safe keys and a
   ``matched`` flag (a key-value pair join that can tell "no match" from a null value).
 * :func:`cogroup` -- per key, the value lists of both sides.
@@ -20,18 +19,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators.windows import row_index
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count is an action over the (small, lookup) side only.  A side above the
-    bound is returned unhinted, so the join falls back to a shuffle join and AQE.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def _key_condition(left: DataFrame, right: DataFrame, pairs, null_safe: bool) -> Column:
     conds = [
@@ -112,7 +99,6 @@ def range_join(
     hi: str,
     bin_width: int = 65536,
     how: str = "inner",
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Match each point to every range with ``lo <= point <= hi`` (both inclusive).
 
@@ -122,13 +108,10 @@ def range_join(
     bin, so each matching pair is produced once.  With ``how='left'`` points without a
     range are kept with null range columns.  Points with a null value never match.
 
-    The binned range side is broadcast when its row count is within
-    ``broadcast_max_rows`` (checked); otherwise both sides shuffle on the bin and AQE
-    splits a hot bin.
+    Adaptive execution broadcasts the binned ranges when their measured size allows it;
+    otherwise both sides shuffle on the bin and a hot bin is split.
     """
     binned = explode_bins(ranges, lo, hi, bin_width)
-    if broadcast_max_rows is not None:
-        binned = broadcast_if_small(binned, broadcast_max_rows)
     pts = points.withColumn("__pbin", F.floor(F.col(point_col) / bin_width).cast("long"))
     cond = (pts["__pbin"] == binned["__bin"]) & pts[point_col].between(binned[lo], binned[hi])
     return pts.join(binned, cond, how).drop("__pbin", "__bin")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import norm_key
 from quarry.functions.times import compact_time, sql_datetime, utc_date
 from quarry.operators.aggregates import count_by_value
-from quarry.operators.joins import broadcast_if_small, cogroup
+from quarry.operators.joins import cogroup
 from quarry.operators.ordering import top_k
 from quarry.operators.windows import next_value_chunked
 from quarry.session import work_path
@@ -368,7 +368,7 @@ def dwell_time(station_log: DataFrame, stations: DataFrame) -> DataFrame:
         F.count_if("__visit").alias("visits"),
         F.count("*").alias("__events"),
     )
-    coords = broadcast_if_small(stations.select(F.col("station_id").alias("__sid"), "x", "y"))
+    coords = stations.select(F.col("station_id").alias("__sid"), "x", "y")
     return per.join(coords, F.col("station_id") == F.col("__sid"), "left").select(
         "phone", "station_id", "dwell_seconds", "visits",
         (F.col("__events") - 2 * F.col("visits")).alias("unpaired"), "x", "y",
