@@ -84,11 +84,22 @@ def rank_by_value(df: DataFrame, value: str, name: str = "rank", buckets: int |
     return df.join(ranks, value)
 
 
+def quantile_part(df: DataFrame, value: str, parts: int = 64) -> Column:
+    """Which of ``parts`` ranges, each with about as many rows of ``df``, ``value`` lies in.
+
+    Never decreases with ``value``, nulls first, so behind a leading order column it cuts a
+    large group further.  The bounds are found once and become part of the expression.
+    """
+    bounds = df.approxQuantile(value, [i / parts for i in range(1, parts)], 0.1 / parts)
+    below = F.filter(F.lit(sorted(set(bounds))).cast("array<double>"), lambda bound: bound < F.col(value))
+    return F.size(below)
+
+
 def running_sum_chunked(df: DataFrame, partition: list[str], chunk: str, order: list, value: str,
                         name: str) -> DataFrame:
     """Running sum of non-null ``value`` per ``partition`` in ``order`` (0 when none yet).
 
-    ``chunk`` must be the leading order column (for example a date).  Rows are summed
+    ``chunk`` must never decrease in ``order`` (for example a leading date).  Rows are summed
     within each (partition, chunk) in parallel; each chunk then adds the total of the
     chunks before it, taken from a one-row-per-chunk table.
     """
@@ -132,13 +143,6 @@ def next_value_chunked(df: DataFrame, partition: list[str], chunk: Column, order
     )
 
 
-def moving_frame(df: DataFrame, partition: list[str], order: list, value: str, before: int, after: int,
-                 name: str, fn=F.avg) -> DataFrame:
-    """``fn(value)`` over the rows from ``before`` rows back to ``after`` rows ahead."""
-    w = Window.partitionBy(*partition).orderBy(*_as_cols(order)).rowsBetween(-before, after)
-    return df.withColumn(name, fn(value).over(w))
-
-
 def group_stats_per_row(df: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
     """Every row with aggregates of its group (``count(*) OVER (PARTITION BY k)`` style).
 
@@ -156,7 +160,7 @@ def moving_avg_chunked(df: DataFrame, partition: list[str], chunk: str, order: l
                        after: int, name: str) -> DataFrame:
     """Mean of non-null ``value`` over rows -before..+after per ``partition`` in ``order``.
 
-    ``chunk`` must be the leading order column.  Frames are evaluated inside each
+    ``chunk`` must never decrease in ``order`` and fix its first column.  Frames are evaluated inside each
     (partition, chunk) in parallel; the rows a frame needs from neighbouring chunks are
     at most the last ``before`` and first ``after`` rows of each chunk, collected in a
     small edge table (a few rows per chunk) whose own ordered lag/lead gives every chunk

@@ -5,7 +5,7 @@
 '0' exit); ``stations``: station_id, x, y.
 
 One phone holds several percent of both logs.  Per-phone ordering work is therefore
-split by day (see :func:`quarry.operators.windows.next_value_chunked`), and dwell times
+split by minute (see :func:`quarry.operators.windows.next_value_chunked`), and dwell times
 are computed per (phone, station) so that a hot phone is spread over its stations.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 import hmac
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,13 +241,13 @@ def next_terminal(logins: DataFrame) -> DataFrame:
     """For every login (with a date), the terminal of the same phone's following login.
 
     Rows are ordered by login_date, terminal, province, status (nulls first).  The lead
-    is computed day by day and stitched across days, so a phone with a large share of
-    all logins is processed by many tasks.
+    is computed minute by minute and stitched across minutes, so a phone with a large share
+    of all logins is processed by many tasks.
     """
     rows = logins.where(F.col("login_date").isNotNull()).select("phone_num", "login_date", "terminal", "province",
                                                                 "status")
     out = next_value_chunked(
-        rows, ["phone_num"], F.substring("login_date", 1, 10),
+        rows, ["phone_num"], F.substring("login_date", 1, 16),
         ["login_date", "terminal", "province", "status"], "terminal", "next_terminal",
     )
     return out.select("phone_num", "login_date", "terminal", "next_terminal")
@@ -265,6 +265,37 @@ FROM logins WHERE login_date IS NOT NULL
 """
 
 
+def login_retention(logins: DataFrame) -> DataFrame:
+    """How many phones log in again a number of days after their first successful login.
+
+    One row per first day and number of days with at least one such phone.  Rows are first
+    reduced to one per phone and day, so a busy phone weighs no more than its days.
+    """
+    day = utc_date(sql_datetime(F.col("login_date"))).alias("day")
+    days = logins.where(F.col("status") == 1).select("phone_num", day).where("day is not null").distinct()
+    first = days.select("day", F.min("day").over(Window.partitionBy("phone_num")).alias("first_day"))
+    counts = first.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count("*").alias("phones"))
+    # All phones of a first day are there on that day, and never more of them later.
+    cohorts = counts.withColumn("cohort", F.max("phones").over(Window.partitionBy("first_day")))
+    return cohorts.withColumn("share", F.col("phones") / F.col("cohort"))
+
+
+def login_retention_job(spark, data_dir):
+    return login_retention(_logins(spark, data_dir))
+
+
+LOGIN_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT phone_num, CAST(try_strptime(login_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS day FROM logins
+           WHERE status = 1 AND regexp_full_match(login_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime(login_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+f AS (SELECT phone_num, min(day) AS first_day FROM d GROUP BY 1),
+c AS (SELECT first_day, count(*) AS cohort FROM f GROUP BY 1)
+SELECT f.first_day, CAST(d.day - f.first_day AS INTEGER) AS days_later, count(*) AS phones, any_value(cohort) AS cohort,
+       count(*) / any_value(cohort) AS share
+FROM d JOIN f ON d.phone_num IS NOT DISTINCT FROM f.phone_num JOIN c ON c.first_day = f.first_day GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- phones across both logs
 def phones_in_both(logins: DataFrame, station_log: DataFrame) -> DataFrame:
     """Distinct phones present in both logs (exact text)."""
@@ -326,6 +357,11 @@ def _valid_station_events(station_log: DataFrame) -> DataFrame:
     )
 
 
+def _minute() -> Column:
+    """``time`` without its seconds."""
+    return (F.col("time") / 100).cast("long")
+
+
 def station_rejects(station_log: DataFrame) -> DataFrame:
     """Rows with a status other than '1'/'0' or an invalid time, with the reason."""
     v = _valid_station_events(station_log)
@@ -341,24 +377,24 @@ def dwell_time(station_log: DataFrame, stations: DataFrame) -> DataFrame:
     Per (phone, station) events are ordered by time, enters before exits at equal
     times; identical rows count once.  An enter directly followed by an exit is a
     visit (stays crossing midnight count whole).  The ordering work runs per (phone,
-    station, day): identical rows are adjacent there and dropped, each event finds its
-    successor inside the day, and the last event of a day takes the first event of the
-    next day with events, so a phone/station pair with a large share of all rows is
+    station, minute): identical rows are adjacent there and dropped, each event finds its
+    successor inside the minute, and the last event of a minute takes the first event of the
+    next one with events, so a phone/station pair with a large share of all rows is
     spread over many tasks.
     """
     ev = _valid_station_events(station_log).where("__ok").select(
         "phone", "station_id", "time", "status",
         F.unix_seconds("__t").alias("secs"),
-        (F.col("time") / 1_000_000).cast("long").alias("__day"),
+        _minute().alias("__minute"),
         F.when(F.col("status") == "1", F.lit(0)).otherwise(F.lit(1)).alias("__exit_last"),
     )
-    w = Window.partitionBy("phone", "station_id", "__day").orderBy("time", "__exit_last")
+    w = Window.partitionBy("phone", "station_id", "__minute").orderBy("time", "__exit_last")
     dup = (F.lag("time").over(w) == F.col("time")) & (F.lag("status").over(w) == F.col("status"))
     unique = ev.withColumn("__dup", F.coalesce(dup, F.lit(False))).where(~F.col("__dup")).withColumn(
         "__ev", F.struct("status", "secs")
     )
-    paired = next_value_chunked(unique, ["phone", "station_id"], F.col("__day"), ["time", "__exit_last"], "__ev",
-                                "__n")
+    paired = next_value_chunked(unique, ["phone", "station_id"], F.col("__minute"), ["time", "__exit_last"],
+                                "__ev", "__n")
     paired = paired.withColumn(
         "__visit", (F.col("status") == "1") & F.coalesce(F.col("__n")["status"] == "0", F.lit(False))
     )
@@ -398,6 +434,58 @@ FROM a LEFT JOIN stations s ON a.station_id = s.station_id
 """
 
 
+def station_moves(station_log: DataFrame) -> DataFrame:
+    """How often phones went from one station to another, for every pair in which that happened.
+
+    Compares each phone's entries with the next one in order of time and station; identical
+    rows count once, and entering the same station again is no move.
+    """
+    enters = _valid_station_events(station_log).where("__ok and status = '1'").select("phone", "time", "station_id").distinct()
+    following = next_value_chunked(enters, ["phone"], _minute(), ["time", "station_id"], "station_id", "to_station")
+    moved = following.where("station_id <> to_station").withColumnRenamed("station_id", "from_station")
+    return moved.groupBy("from_station", "to_station").agg(
+        F.count("*").alias("moves"), F.count_distinct("phone").alias("phones")
+    )
+
+
+def station_moves_job(spark, data_dir):
+    return station_moves(_stations_log(spark, data_dir))
+
+
+STATION_MOVES_SQL = """
+WITH e AS (SELECT DISTINCT phone, time, station_id FROM station_log
+           WHERE status = '1' AND regexp_full_match(CAST(time AS VARCHAR), '[0-9]{14}')
+             AND try_strptime(CAST(time AS VARCHAR), '%Y%m%d%H%M%S') IS NOT NULL),
+n AS (SELECT *, lead(station_id) OVER (PARTITION BY phone ORDER BY time, station_id NULLS FIRST) AS to_station FROM e)
+SELECT station_id AS from_station, to_station, count(*) AS moves, count(DISTINCT phone) AS phones
+FROM n WHERE station_id <> to_station GROUP BY 1, 2
+"""
+
+
+def export_sorted(station_log: DataFrame, path: str) -> None:
+    """Write the log in order of phone, time, station and status.
+
+    Each file holds one stretch of that order, in order, so one phone's history lies in one
+    file or a few neighbouring ones.
+    """
+    order = ["phone", "time", "station_id", "status"]
+    station_log.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+
+
+def read_sorted(spark: SparkSession, path: str) -> DataFrame:
+    """A sorted export with ``file_no``, the place of each row's file in the order."""
+    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file_name"))
+    files = rows.select("file_name").distinct()  # file names follow the order
+    numbers = files.withColumn("file_no", F.row_number().over(Window.orderBy("file_name")) - 1)
+    return rows.join(numbers, "file_name").select("file_no", "phone", "time", "station_id", "status")
+
+
+def station_log_sorted_export_job(spark, data_dir):
+    path = work_path(spark, "station_log_sorted")
+    export_sorted(_stations_log(spark, data_dir), path)
+    return read_sorted(spark, path)
+
+
 # ---------------------------------------------------------------- latest station per phone
 def latest_station(station_log: DataFrame) -> DataFrame:
     """Per phone, the row with the greatest (time, status, station_id)."""

@@ -1,7 +1,7 @@
 """Product-usage reports (``product_usage``: product_code, event_date, duration minutes).
 
-One product holds a large share of rows, so the running total is computed per
-(product, day) and stitched with per-day offsets rather than in one window per product.
+One product holds a large share of rows, also within a day, so running totals and moving means
+are computed per product, day and range of durations, and stitched together at the edges.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import arg_extrema, describe_column
-from quarry.operators.windows import moving_avg_chunked, running_sum_chunked
+from quarry.operators.windows import moving_avg_chunked, quantile_part, running_sum_chunked
 from quarry.sources.tables import load_table
 
 def usage_order() -> list:
@@ -24,10 +24,15 @@ def _usage(spark, data_dir):
     return load_table(spark, data_dir, "product_usage")
 
 
+def _in_chunks(usage: DataFrame) -> DataFrame:
+    """The rows with a ``chunk`` in which they are put in order: day and range of durations."""
+    rows = usage.select("product_code", "event_date", "duration")
+    return rows.withColumn("chunk", F.struct("event_date", quantile_part(rows, "duration").alias("part")))
+
+
 def usage_running_total(usage: DataFrame) -> DataFrame:
     """Running total of non-null durations per product in (date, duration) order."""
-    rows = usage.select("product_code", "event_date", "duration")
-    out = running_sum_chunked(rows, ["product_code"], "event_date", usage_order(), "duration", "running_total")
+    out = running_sum_chunked(_in_chunks(usage), ["product_code"], "chunk", usage_order(), "duration", "running_total")
     return out.select("product_code", "event_date", "duration", "running_total")
 
 
@@ -44,14 +49,10 @@ FROM product_usage
 
 
 def usage_moving_average(usage: DataFrame, before: int = 2, after: int = 2) -> DataFrame:
-    """Centred moving mean of non-null durations over rows -before..+after per product.
-
-    Evaluated per (product, day) with the neighbouring days' edge rows, so a product
-    holding a large share of the rows is spread over many tasks.
-    """
-    rows = usage.select("product_code", "event_date", "duration")
-    return moving_avg_chunked(rows, ["product_code"], "event_date", usage_order(), "duration", before, after,
-                              "moving_avg")
+    """Centred moving mean of non-null durations over rows -before..+after per product."""
+    out = moving_avg_chunked(_in_chunks(usage), ["product_code"], "chunk", usage_order(), "duration", before, after,
+                             "moving_avg")
+    return out.select("product_code", "event_date", "duration", "moving_avg")
 
 
 def usage_moving_average_job(spark, data_dir):

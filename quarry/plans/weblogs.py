@@ -8,14 +8,16 @@ does not mind.  Counts use partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.weblog import (
     ACCESS_COLUMNS,
     classify_access_lines,
     ipv4_number,
+    parsed_requests,
     pipe_fields,
+    rejected_lines,
     url_host,
 )
 from quarry.operators.joins import find_overlaps, range_join
@@ -308,8 +310,7 @@ def host_bytes_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the access-log parser rejects, each with the first rule it fails."""
-    lines = classify_access_lines(_lines(spark, data_dir))
-    return lines.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason")
+    return rejected_lines(classify_access_lines(_lines(spark, data_dir)))
 
 
 ACCESS_REJECTS_SQL = r"""
@@ -327,3 +328,40 @@ SELECT line, CASE WHEN regexp_replace(line, '\s+$', '') = '' THEN 'empty' WHEN n
                   ELSE 'bad_bytes' END AS reject_reason
 FROM q WHERE regexp_replace(line, '\s+$', '') = '' OR n <> 6 OR NOT (time_ok AND ip_ok AND status_ok AND bytes_ok)
 """
+
+
+def web_sessions(requests: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Visits per address; one ends where the next request comes over ``idle_seconds`` later.
+
+    Where visits begin is worked out on the distinct seconds of each address, so a busy
+    address costs no more than the time that the log covers.
+    """
+    seconds = requests.select("ip_num", "request_time").distinct()
+    by_time = Window.partitionBy("ip_num").orderBy("request_time")
+    idle = F.unix_seconds("request_time") - F.lag(F.unix_seconds("request_time")).over(by_time)
+    opened = seconds.withColumn("opens", F.when(F.coalesce(idle > idle_seconds, F.lit(True)), F.col("request_time")))
+    starts = opened.select("ip_num", "request_time", F.last("opens", ignorenulls=True).over(by_time).alias("session_start"))
+    return requests.join(starts, ["ip_num", "request_time"]).groupBy("ip_num", "session_start").agg(
+        F.max("request_time").alias("session_end"),
+        F.count("*").alias("requests"),
+        F.count_distinct("url").alias("pages"),
+        F.min(F.struct("request_time", "url"))["url"].alias("entry_url"),
+        F.sum("bytes").alias("bytes"),
+    )
+
+
+def web_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web_sessions(parsed_requests(classify_access_lines(_lines(spark, data_dir))))
+
+
+WEB_SESSIONS_SQL = "WITH " + PARSED_ACCESS_CTE + """,
+gaps AS (
+  SELECT *, coalesce(epoch(request_time) - lag(epoch(request_time)) OVER w > 1800, true) AS opens
+  FROM parsed_access WINDOW w AS (PARTITION BY ip_num ORDER BY request_time)),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY ip_num ORDER BY request_time RANGE UNBOUNDED PRECEDING) AS n FROM gaps)
+SELECT ip_num, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS requests,
+       count(DISTINCT url) AS pages, min(struct_pack(t := request_time, u := url)).u AS entry_url,
+       CAST(sum(bytes) AS BIGINT) AS bytes
+FROM numbered GROUP BY ip_num, n
+"""

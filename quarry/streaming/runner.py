@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -24,19 +25,6 @@ def drain(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery
     return query
 
 
-def overwrite_each_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink publishing the whole result table of each batch at ``path``.
-
-    For complete-mode aggregates: every batch carries the full updated table, so a
-    re-run batch writes the same content again.
-    """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(path)
-
-    return publish
-
-
 def per_batch_folder(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
                      fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """foreachBatch sink writing batch ``n`` to ``<path>/batch_id=<n>`` (replaced on retry)."""
@@ -48,8 +36,14 @@ def per_batch_folder(path: str, transform: Callable[[DataFrame, int], DataFrame]
     return publish
 
 
-def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The table of the newest batch, where every batch published the whole table.
+
+    Each batch has a folder of its own, so readers find a complete table also while the next
+    one is being written.
+    """
+    tables = spark.read.parquet(path)
+    return tables.where(F.col("batch_id") == tables.agg(F.max("batch_id")).first()[0]).drop("batch_id")
 
 
 def changelog_each_batch(path: str) -> Callable[[DataFrame, int], None]:

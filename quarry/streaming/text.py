@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.text import word_counts
-from quarry.streaming.runner import overwrite_each_batch, per_batch_folder, with_trigger
+from quarry.streaming.runner import per_batch_folder, with_trigger
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,10 +19,10 @@ def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 
 
 def running_word_count(lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """All-time word counts; the full updated table is published after every batch."""
+    """All-time word counts; every batch publishes the full table, for ``read_newest``."""
     writer = (
         word_counts(lines).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_each_batch(out_path))
+        .foreachBatch(per_batch_folder(out_path))
     )
     return with_trigger(writer, trigger).start()
 

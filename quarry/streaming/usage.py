@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.windows import rank_by_value
-from quarry.streaming.runner import with_trigger
+from quarry.streaming.runner import per_batch_folder, read_newest, with_trigger
 
 
 def leaderboard(totals: DataFrame, n: int = 3) -> DataFrame:
@@ -21,12 +21,16 @@ def running_usage_leaderboard(stream: DataFrame, out_path: str, checkpoint: str,
     """Keep all-time totals per product in state; re-rank and publish after every batch.
 
     Ranking needs the whole table, which update mode would not deliver, so the totals
-    run in complete mode (one row per product) and the ranking is a batch step.
+    run in complete mode (one row per product) and the ranking is a batch step.  It ranks the
+    stored totals: added up again, a sum could differ in its last digits.
+    ``read_newest(spark, f"{out_path}/ranking")`` gives the current ranking.
     """
     totals = stream.groupBy("product_code").agg(F.sum("duration").alias("total_duration"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        leaderboard(batch, n).write.mode("overwrite").parquet(out_path)
+        per_batch_folder(f"{out_path}/totals")(batch, batch_id)
+        stored = batch.sparkSession.read.parquet(f"{out_path}/totals/batch_id={batch_id}")
+        per_batch_folder(f"{out_path}/ranking")(leaderboard(stored, n), batch_id)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, trigger).start()
@@ -40,7 +44,7 @@ def running_usage_leaderboard_job(spark, data_dir):
     base = work_path(spark, "usage_leaderboard")
     drain(running_usage_leaderboard(load_stream(spark, data_dir, "product_usage"), f"{base}/out",
                                     f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").select("rank", "product_code", "total_duration")
+    return read_newest(spark, f"{base}/out/ranking").select("rank", "product_code", "total_duration")
 
 
 RUNNING_USAGE_LEADERBOARD_SQL = """

@@ -238,3 +238,16 @@ def test_fee_uses_the_whole_discount(spark):
     rows = [(1, 1, dt.date(1995, 3, 2), 100.0, 0.045)]
     df = spark.createDataFrame(rows, "l_partkey long, l_suppkey long, l_shipdate date, l_extendedprice double, l_discount double")
     assert str(top_agent_in_period(df).first().total_fee) == "4.50"
+
+
+def test_sorted_export_keeps_rows_in_order_across_files(spark, odd_dir, tmp_out):
+    log = spark.read.parquet(f"{odd_dir}/station_log.parquet")
+    telecom.export_sorted(log.repartition(3), f"{tmp_out}/sorted")
+    rows = telecom.read_sorted(spark, f"{tmp_out}/sorted").collect()
+    key = lambda row: tuple((v is not None, v) for v in row)
+    assert sorted(map(key, (r[1:] for r in rows))) == sorted(map(key, log.select("phone", "time", "station_id", "status").collect()))
+    spans = {}
+    for row in rows:
+        spans.setdefault(row.file_no, []).append(key(row[1:]))
+    assert sorted(spans) == list(range(len(spans)))
+    assert all(max(spans[n]) <= min(spans[n + 1]) for n in range(len(spans) - 1))

@@ -10,7 +10,7 @@ from quarry.plans.text import word_counts
 from quarry.streaming import ads as ad_streams
 from quarry.streaming import camera as camera_streams
 from quarry.streaming.movies import ensure_movie_tables, transactional_batch_writer
-from quarry.streaming.runner import drain
+from quarry.streaming.runner import drain, read_newest
 from quarry.streaming.text import archive_lines, per_batch_word_count, read_archive, running_word_count, text_stream
 from quarry.streaming.weblogs import drop_blocked
 
@@ -26,7 +26,7 @@ def test_running_word_count_survives_restart(spark, tmp_out):
     drain(running_word_count(text_stream(spark, src), out, ckpt))  # restart with nothing new: no double counting
     _write_text(spark, src, ["b\tc\r", "a"])  # arrives while the job is stopped
     drain(running_word_count(text_stream(spark, src), out, ckpt))
-    got = {r["word"]: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r["word"]: r["count"] for r in read_newest(spark, out).collect()}
     assert got == {"a": 3, "b": 2, "c": 1, "Spark": 1, "spark": 1}
 
 

@@ -1,5 +1,6 @@
 """Window, ordering and sampling operators against straightforward equivalents."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
@@ -16,10 +17,12 @@ from quarry.operators.ordering import (
 from quarry.operators.windows import (
     group_stats_per_row,
     next_value_chunked,
+    quantile_part,
     rank_by_value,
     row_index,
     running_sum_chunked,
 )
+from quarry.plans.usage import usage_moving_average, usage_order, usage_running_total
 
 
 def test_row_index_is_consecutive_for_any_partitioning(spark):
@@ -64,6 +67,21 @@ def test_next_value_chunked_matches_lead(spark):
     assert norm(got) == norm(want)
 
 
+def test_one_product_on_one_day_is_spread_and_matches_plain_windows(spark):
+    rng = random.Random(4)
+    rows = [("A", dt.date(2024, 3, 1), rng.choice([None, rng.uniform(-5, 90)])) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "product_code string, event_date date, duration double")
+    assert df.select(quantile_part(df, "duration")).distinct().count() > 30
+    w = Window.partitionBy("product_code").orderBy(*usage_order())
+    total = F.coalesce(F.sum("duration").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0))
+    mean = F.avg("duration").over(w.rowsBetween(-2, 2))
+    for got, want in ((usage_running_total(df), total), (usage_moving_average(df), mean)):
+        def norm(d):
+            return sorted(tuple(-99 if v is None else round(v, 6) for v in r[2:]) for r in d.collect())
+
+        assert norm(got) == norm(df.withColumn("want", want))
+
+
 def test_group_stats_per_row_keeps_null_key_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), (1, 5.0)], "g int, v double")
     got = sorted((r["g"] or 0, r["v"], r["n"], r["m"]) for r in
