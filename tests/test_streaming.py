@@ -196,3 +196,17 @@ def test_compacted_changelog_reads_the_same(spark, tmp_out):
     assert rows(latest_by_key(spark, log, ["k"], snaps)) == want
     assert compact_changelog(spark, log, ["k"], snaps) == 2
     assert rows(latest_by_key(spark, log, ["k"], snaps)) == want
+
+
+def test_per_batch_ad_join_counts_within_each_batch(spark, tmp_out):
+    src, out, ckpt = (os.path.join(tmp_out, d) for d in ("in", "out", "ckpt"))
+    schema = "ts string, province string, city string, user_id string, ad_id string"
+    for ads in (["7", "7", "8", None, None], ["7", "8", "8"]):
+        rows = [(str(n), "p", None, "u", ad) for n, ad in enumerate(ads)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        drain(ad_streams.per_batch_ad_join(spark.readStream.schema(schema).parquet(src), out, ckpt))
+    got = sorted((r.batch_id, r.ts, r.ad_id, r.batch_ad_records) for r in spark.read.parquet(out).collect())
+    assert got == [
+        (0, "0", "7", 2), (0, "1", "7", 2), (0, "2", "8", 1), (0, "3", None, 2), (0, "4", None, 2),
+        (1, "0", "7", 1), (1, "1", "8", 2), (1, "2", "8", 2),
+    ]
