@@ -9,7 +9,10 @@ count as near copies if the word edit distance leaves a similarity of at least 0
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,9 @@ MIN_SIMILARITY = 0.8
 # With one word in ten changed, two texts still share over 0.4 of their shingles, and miss each
 # other in all of 48 keys with probability 0.0001.
 KEYS = 48
+# Documents of a crowded bucket are compared block against block.
+BLOCK = 1000
+BINS = 256
 
 
 def _odd_numbers(n: int, seed: int) -> np.ndarray:
@@ -114,6 +120,21 @@ def similar(a: list, b: list, min_similarity: float = MIN_SIMILARITY) -> bool:
     return any(edit_distance(a, b, band) is not None for band in ((limit // 8, limit) if limit >= 64 else (limit,)))
 
 
+def word_bins(words: np.ndarray) -> bytes:
+    """How many words fall into each of 256 bins, up to 255."""
+    return np.minimum(np.bincount((words & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
+def maybe_similar(one: np.ndarray, other: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Which rows of bins can belong to texts at most ``limits`` edits apart.
+
+    An edit takes one word from a bin at most and adds one to a bin at most, so no near copy
+    is refused.
+    """
+    common = np.minimum(one, other)
+    return np.maximum((one - common).sum(1, dtype=np.int64), (other - common).sum(1, dtype=np.int64)) <= limits
+
+
 def copy_classes(df: DataFrame, text: str = "text", key: str = "doc_id", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Columns ``key`` and ``class_id``: the smallest key among a document's near copies.
 
@@ -122,8 +143,10 @@ def copy_classes(df: DataFrame, text: str = "text", key: str = "doc_id", min_sim
     and rows without a key are in no class but their own.  Rows may repeat.
 
     Equal texts are reduced to one representative first.  Within a key's bucket every
-    document is compared with the smallest one, so work grows with the rows, not with the
-    pairs; who fails there because the bucket mixes texts has the other keys to meet in.
+    document is compared with a leader, the one that meets most others in all its buckets:
+    an original is near its copies even where they are not near each other.  That joins most
+    near copies with work that grows with the rows.  Then all documents that share a bucket
+    but no class are compared with each other.
     """
     checkpoint_root(df.sparkSession)
     docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -134,32 +157,49 @@ def copy_classes(df: DataFrame, text: str = "text", key: str = "doc_id", min_sim
         def sign(value: str | None):
             words = (value or "").lower().split()
             if not words:
-                return None, 0, None
+                return None, 0, None, None
             hashes.trim()
             hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-            return xxhash.xxh3_128_digest(hashed.tobytes()), len(words), order_keys(hashed).tolist()
+            return xxhash.xxh3_128_digest(hashed.tobytes()), len(words), order_keys(hashed).tolist(), word_bins(hashed)
 
         return sign
 
-    signed = map_values(docs, "text", "digest binary, n_words int, keys array<long>", make, "id").checkpoint()
+    signed = map_values(docs, "text", "digest binary, n_words int, keys array<long>, bins binary", make, "id").checkpoint()
     same = signed.filter("id is not null and digest is not null").groupBy("digest")
-    firsts = same.agg(F.min("id").alias("first"), F.first("n_words").alias("n_words"), F.first("keys").alias("keys"))
-    firsts = firsts.checkpoint()
+    firsts = same.agg(F.min("id").alias("first"), *(F.first(c).alias(c) for c in ("n_words", "keys", "bins"))).checkpoint()
 
     entries = firsts.select(F.explode(F.array_distinct("keys")).alias("bucket"), "first", "n_words")
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    entries = entries.join(crowds, "bucket").checkpoint()
+    reach = entries.groupBy("first").agg(F.sum("n").alias("reach"))
     leaders = (
-        entries.groupBy("bucket").agg(F.min(F.struct("first", "n_words")).alias("leader"), F.count("*").alias("n"))
-        .filter("n > 1").select("bucket", "leader")
+        entries.join(reach, "first").groupBy("bucket")
+        .agg(F.min(F.struct(-F.col("reach"), "first", "n_words")).alias("leader"))
     )
     shorter, longer = F.least("n_words", "leader.n_words"), F.greatest("n_words", "leader.n_words")
-    pairs = (
+    led = (
         entries.join(leaders, "bucket")
         .filter((F.col("first") != F.col("leader.first")) & (shorter >= min_similarity * longer - 1e-9))
-        .select(F.col("leader.first").alias("a"), F.col("first").alias("b")).distinct().checkpoint()
+        .select(F.least("leader.first", "first").alias("a"), F.greatest("leader.first", "first").alias("b"))
+        .distinct().checkpoint()
     )
-    members = firsts.select("first").join(pairs.select("a").union(pairs.select("b")).distinct().toDF("first"), "first")
-    texts = docs.join(members.withColumnRenamed("first", "id"), "id").dropDuplicates(["id"])
-    texts = texts.checkpoint()
+    classes = connected_components(_near_pairs(led, docs, min_similarity), "a", "b").toDF("first", "component")
+    classes = classes.checkpoint()
+    rest = _pairs_between_classes(entries, classes, firsts.select("first", "bins"), min_similarity)
+    rest = rest.join(led, ["a", "b"], "left_anti").checkpoint()
+    links = _near_pairs(rest, docs, min_similarity).union(classes)
+    classes = connected_components(links, "a", "b").toDF("first", "component")
+    named = firsts.select("digest", "first").join(classes, "first", "left")
+    named = named.select("digest", F.coalesce("component", "first").alias("class_id"))
+    found = signed.select("id", "digest").join(named, "digest", "left")
+    own = F.when(F.col("id").isNull(), F.col("id")).otherwise(F.coalesce("class_id", "id"))
+    return found.select(F.col("id").alias(key), own.alias("class_id"))
+
+
+def _near_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose texts are near copies."""
+    members = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    texts = docs.join(members, "id").dropDuplicates(["id"]).checkpoint()
     both = (
         pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
         .select(F.struct("a", "b").alias("pair"), F.struct("text_a", "text_b").alias("texts"))
@@ -169,13 +209,71 @@ def copy_classes(df: DataFrame, text: str = "text", key: str = "doc_id", min_sim
         words = lambda value: value.lower().split()
         return lambda t: (similar(words(t["text_a"]), words(t["text_b"]), min_similarity),)
 
-    links = map_values(both, "texts", "near boolean", compare, "pair").filter("near").select("pair.a", "pair.b")
-    classes = connected_components(links, "a", "b").toDF("first", "component")
-    named = firsts.select("digest", "first").join(classes, "first", "left")
-    named = named.select("digest", F.coalesce("component", "first").alias("class_id"))
-    found = signed.select("id", "digest").join(named, "digest", "left")
-    own = F.when(F.col("id").isNull(), F.col("id")).otherwise(F.coalesce("class_id", "id"))
-    return found.select(F.col("id").alias(key), own.alias("class_id"))
+    return map_values(both, "texts", "near boolean", compare, "pair").filter("near").select("pair.a", "pair.b")
+
+
+def _pairs_between_classes(entries: DataFrame, classes: DataFrame, bins: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``a < b`` that share a bucket, are in two classes, and may be near copies.
+
+    A bucket of many documents is dealt out in pairs of blocks, so no task gets it whole.
+    """
+    named = entries.join(classes, "first", "left").withColumn("component", F.coalesce("component", "first"))
+    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = (
+        named.join(mixed.filter("low <> high").select("bucket"), "bucket").join(bins, "first")
+        .withColumn("block", F.pmod(F.xxhash64("first"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select(
+            "bucket", (F.least("block", "other") * blocks + F.greatest("block", "other")).alias("part"),
+            (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"),
+            "first", "component", "n_words", "bins",
+        )
+        .repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    )
+    kind = entries.schema["first"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]).combine_chunks() if held else table
+            bucket, part = table["bucket"].to_numpy(), table["part"].to_numpy()
+            # The last group may go on in the next batch.
+            whole = np.flatnonzero((bucket != bucket[-1:]) | (part != part[-1:]))
+            end = whole[-1] + 1 if len(whole) else 0
+            held = table.slice(end)
+            yield from _compare_groups(table.slice(0, end), min_similarity)
+        if held:
+            yield from _compare_groups(held, min_similarity)
+
+    return rows.mapInArrow(run, f"a {kind}, b {kind}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _compare_groups(table: pa.Table, min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """Row ``i`` with row ``i + distance``, for all groups at once, as far as the groups reach."""
+    if not table.num_rows:
+        return
+    table = table.combine_chunks()
+    bucket, part, left, right, n_words = (table[c].to_numpy() for c in ("bucket", "part", "left", "right", "n_words"))
+    component = table["component"].combine_chunks().dictionary_encode()
+    component = (component.combine_chunks() if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
+    bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
+    at, distance = np.arange(len(bucket)), 0
+    while len(at):
+        distance += 1
+        at = at[at + distance < len(bucket)]
+        at = at[(bucket[at] == bucket[at + distance]) & (part[at] == part[at + distance])]
+        to = at + distance
+        longer = np.maximum(n_words[at], n_words[to])
+        open_ = (component[at] != component[to]) & (left[at] & right[to] | right[at] & left[to])
+        open_ &= np.minimum(n_words[at], n_words[to]) >= min_similarity * longer - 1e-9
+        one, other = at[open_], to[open_]
+        limits = ((1 - min_similarity) * longer[open_] + 1e-9).astype(np.int64)
+        found = maybe_similar(bins[one], bins[other], limits)
+        if found.any():
+            ids = table["first"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(one[found])), ids.take(pa.array(other[found]))], names=["a", "b"])
 
 
 def keep_first_of_class(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -115,6 +115,29 @@ def test_near_copies_share_a_class(spark):
     assert kept.columns == docs.columns and kept.count() == 44
 
 
+def test_copies_far_from_each_other_join_their_original(spark):
+    rnd = random.Random(8)
+    words = made_up(77, 200).split()
+    texts = []
+    for _ in range(299):  # two of them differ in about 45 of 200 words, which is over the limit
+        places = set(rnd.sample(range(200), 24))
+        texts.append(" ".join(f"new{rnd.random()}" if i in places else w for i, w in enumerate(words)))
+    texts.insert(150, " ".join(words))
+    sizes = near_copies.copy_classes(frame(spark, texts, [*range(300)])).groupBy("class_id").count().collect()
+    assert max(r["count"] for r in sizes) >= 298
+
+
+@pytest.mark.parametrize("block", [7, 1000])
+def test_all_pairs_of_a_bucket_between_classes_are_candidates(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    bins = near_copies.word_bins(np.arange(50, dtype=np.uint64))
+    entries = spark.createDataFrame([(b, i, 50, 60) for b in (1, 2) for i in range(60)], "bucket long, first long, n_words int, n long")
+    classes = spark.createDataFrame([(i, i // 20 * 20) for i in range(40)], "first long, component long")
+    known = spark.createDataFrame([(i, bytearray(bins)) for i in range(60)], "first long, bins binary")
+    got = [tuple(r) for r in near_copies._pairs_between_classes(entries, classes, known, 0.8).collect()]
+    assert sorted(got) == [(a, b) for a in range(60) for b in range(a + 1, 60) if a >= 40 or a // 20 != b // 20]
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rnd = random.Random(7)
     items = [made_up(300 + i, 30) for i in range(60)]
