@@ -1,10 +1,8 @@
-"""Benchmark items that occur in documents, also with some words changed.
+"""Benchmark items that occur in documents, also with words changed, inserted or left out.
 
-Item-sized windows of a document are embedded by random walks that turn edit distance into
-Hamming distance: at each step the walk writes down the word it stands on, and a random bit
-of that word decides whether it moves on.  Two texts a few edits apart soon fall into step
-again.  Words sampled from the walks are the keys under which windows meet items; the edit
-distance then decides.  Several independent walks give the recall.
+An edit spoils three of an item's 3-word windows at most, so a document that holds the item
+still has the others, close together.  Where it has enough of them, the item is aligned to the
+words around, with free start and end.
 """
 
 from __future__ import annotations
@@ -19,11 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import Memo
-from quarry.llm.near_copies import edit_distance
 from quarry.sources.tables import load_table
 
 MIN_SIMILARITY = 0.8
-WALKS, SAMPLES = 24, 3
 MIN_WORDS = 5  # shorter items say too little to count as leaked
 EXACT_BELOW = 10  # items of fewer words must occur unchanged
 WORD = r"[\p{L}\p{N}]+"
@@ -43,68 +39,101 @@ class Items:
                 self.ids.append(item)
                 self.items.append(hashed)
         self.limits = [int((1 - min_similarity) * len(i) + 1e-9) if len(i) >= EXACT_BELOW else 0 for i in self.items]
-        # An edit spoils three 3-word windows at most; the rest must be in the document.
-        self.least_shared = min((max(1, len(i) - 2 - 3 * d) for i, d in zip(self.items, self.limits)), default=1)
-        self.longest = max(map(len, self.items), default=0)
-        self.triples = np.unique(np.concatenate([_triples(i) for i in self.items])) if self.items else np.empty(0, np.uint64)
+        # How many 3-word windows of an item the edits must leave.
+        self.least_shared = [max(1, len(i) - 2 - 3 * d) for i, d in zip(self.items, self.limits)]
+        self.places = [(_places(i.tolist()), _places(i[::-1].tolist())) for i in self.items]
+        # All 3-word windows in order, each once for every item that has it.
+        triples = [np.unique(_triples(i)) for i in self.items]
+        joined = np.concatenate(triples) if triples else np.empty(0, np.uint64)
+        order = np.argsort(joined, kind="stable")
+        self.triples, self.owners = joined[order], np.repeat(np.arange(len(triples)), [len(t) for t in triples])[order]
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.triples >> np.uint64(44)] = True
-        # Items of one size class (a power of two) are sampled within the same steps.
-        self.classes: dict[int, dict[int, list[int]]] = {}
-        for size in {_size_class(i) for i in self.items}:
-            members = [n for n, i in enumerate(self.items) if _size_class(i) == size]
-            text, starts = _join([self.items[n] for n in members], self.longest)
-            found: dict[int, list[int]] = {}
-            for column in walk_keys(text, starts, size):
-                for n, key in zip(members, column.tolist()):
-                    found.setdefault(key, []).append(n)
-            self.classes[size] = found
 
     def hash_words(self, text: str | None) -> np.ndarray:
         self.hashes.trim()
         words = self.words.findall((text or "").lower())
         return np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
 
-    def window_starts(self, doc: np.ndarray) -> np.ndarray:
-        """Where a window holds as many 3-word windows of items as a leaked item must leave."""
+    def regions(self, doc: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, start and end of the parts of a document that may hold the item."""
         if len(doc) < MIN_WORDS or not self.items:
-            return np.empty(0, np.int64)
+            return
         triples = _triples(doc)
         maybe = np.flatnonzero(self.seen[triples >> np.uint64(44)])
-        at = np.searchsorted(self.triples, triples[maybe]).clip(max=len(self.triples) - 1)
-        hits = np.zeros(len(doc) + 1, np.int64)
-        hits[maybe[self.triples[at] == triples[maybe]] + 1] = 1
-        total = hits.cumsum()
-        ends = np.minimum(np.arange(len(doc)) + self.longest, len(doc))
-        return np.flatnonzero(total[ends] - total[:-1] >= self.least_shared)
+        low, high = (np.searchsorted(self.triples, triples[maybe], side) for side in ("left", "right"))
+        counts = high - low
+        at = np.repeat(maybe, counts)
+        items = self.owners[np.arange(len(at)) - np.repeat(counts.cumsum() - counts, counts) + np.repeat(low, counts)]
+        order = np.argsort(items, kind="stable")
+        at, items = at[order], items[order]
+        for item in np.unique(items).tolist():
+            hits = at[np.searchsorted(items, item) : np.searchsorted(items, item, "right")]
+            reach, least = len(self.items[item]) + self.limits[item], self.least_shared[item]
+            first, last = hits[: max(0, len(hits) - least + 1)], hits[least - 1 :]
+            close = last - first <= reach - 3
+            start = end = None
+            for begin, stop in zip((last[close] + 3 - reach).clip(0).tolist(), (first[close] + reach).tolist()):
+                if end is not None and begin > end:
+                    yield item, start, end
+                    start = None
+                start, end = begin if start is None else start, stop
+            if end is not None:
+                yield item, start, end
 
     def search(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, float, int]]:
         """Best find of each item in each document: document, item, similarity, first word."""
-        starts = [self.window_starts(doc) for doc in docs]
-        held = [n for n, s in enumerate(starts) if len(s)]
-        if not held:
-            return
-        text, offsets = _join([docs[n] for n in held], self.longest)
-        at = np.concatenate([starts[n] + offset for n, offset in zip(held, offsets)])
-        owner = np.repeat(held, [len(starts[n]) for n in held])
-        base = np.repeat(offsets, [len(starts[n]) for n in held])
-        candidates = set()
-        for size, table in self.classes.items():
-            known = np.array(sorted(table), np.uint64)
-            for column in walk_keys(text, at, size):
-                place = np.searchsorted(known, column).clip(max=len(known) - 1)
-                for window in np.flatnonzero(known[place] == column).tolist():
-                    candidates.update((window, item) for item in table[int(column[window])])
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for window, item in sorted(candidates):
-            words, start = self.items[item], int(at[window] - base[window])
-            doc = int(owner[window])
-            distance = edit_distance(words.tolist(), docs[doc][start : start + len(words)].tolist(), self.limits[item])
-            if distance is not None:
-                found = (1 - distance / len(words), -start)
-                best[doc, item] = max(found, best.get((doc, item), found))
-        for (doc, item), (similarity, start) in best.items():
-            yield doc, item, similarity, -start
+        for n, doc in enumerate(docs):
+            best: dict[int, tuple[int, int]] = {}
+            for item, start, end in self.regions(doc):
+                found = self.align(item, doc[start:end].tolist())
+                if found:
+                    best[item] = min((found[0], start + found[1]), best.get(item, (len(doc), 0)))
+            for item, (distance, first) in best.items():
+                yield n, item, 1 - distance / len(self.items[item]), first
+
+    def align(self, item: int, words: list[int]) -> tuple[int, int] | None:
+        """Fewest edits between the item and any part of ``words``, and where that part begins.
+
+        Among equals it is the part whose length is nearest to the item's, then the first.
+        """
+        length, (forward, backward) = len(self.items[item]), self.places[item]
+        distances = list(_distances(forward, length, words, free_start=True))
+        distance = min(distances, default=length)
+        if distance > self.limits[item]:
+            return None
+        parts = []
+        for end in (i + 1 for i, d in enumerate(distances) if d == distance):
+            before = words[max(0, end - length - distance) : end][::-1]
+            sizes = [n for n, d in enumerate(_distances(backward, length, before), 1) if d == distance]
+            parts += [(abs(n - length), end - n) for n in sizes]
+        return distance, min(parts)[1]
+
+
+def _places(words: list[int]) -> dict[int, int]:
+    """For each word the positions at which it stands, as bits."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
+
+
+def _distances(places: dict[int, int], length: int, words: list[int], free_start: bool = False) -> Iterator[int]:
+    """Edit distance of an item to ``words`` up to each word, from the first or from any word on.
+
+    The vertical differences of a column of the distance table are the bits of two integers.
+    """
+    mask, top = (1 << length) - 1, 1 << length - 1
+    plus, minus, distance = mask, 0, length
+    for word in words:
+        found = places.get(word, 0)
+        same = (((found & plus) + plus) ^ plus) | found | minus
+        right_plus, right_minus = (minus | ~(same | plus)) & mask, plus & same
+        distance += bool(right_plus & top) - bool(right_minus & top)
+        right_plus, right_minus = right_plus << 1 | (not free_start), right_minus << 1
+        below = found | minus
+        plus, minus = (right_minus | ~(below | right_plus)) & mask, right_plus & below & mask
+        yield distance
 
 
 def _triples(words: np.ndarray) -> np.ndarray:
@@ -112,47 +141,15 @@ def _triples(words: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _size_class(words: np.ndarray) -> int:
-    return 1 << len(words).bit_length() - 1
-
-
-def _join(texts: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, with zeros behind each, and where each begins."""
-    offsets = np.cumsum([0, *(len(t) + 2 * gap + 2 for t in texts)])
-    joined = np.zeros(offsets[-1], np.uint64)
-    for text, offset in zip(texts, offsets):
-        joined[offset : offset + len(text)] = text
-    return joined, offsets[:-1]
-
-
-def walk_keys(text: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each walk the keys of all windows: a hash of the words at sampled steps.
-
-    Half of the steps move on, so ``2 * size`` steps cover ``size`` words.
-    """
-    steps = 2 * size
-    for walk in range(WALKS):
-        random = np.random.default_rng([size, walk])
-        sampled = set(random.choice(steps, min(SAMPLES, steps), replace=False).tolist())
-        factors = random.integers(0, 2**63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        at, keys = starts.copy(), np.full(len(starts), walk, np.uint64)
-        for step in range(max(sampled) + 1):
-            mixed = text[at] * factors[step]
-            if step in sampled:
-                keys = (keys ^ mixed) * np.uint64(0x9E3779B97F4A7C15)
-                keys ^= keys >> np.uint64(32)
-            at += (mixed >> np.uint64(63)).astype(np.int64)
-        yield keys
-
-
 def find_leaks(
     df: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, max_benchmark_bytes: int = 64 << 20
 ) -> DataFrame:
     """``doc_id, item_id, similarity, first_word`` for each benchmark item found in a document.
 
-    An item is found if an equally long window of the document's words has an edit similarity
-    of at least ``min_similarity``; case and punctuation don't count.  The best window is
-    reported, the first among equals.  Null and empty texts hold nothing and are not found.
+    An item is found if a passage of the document, of whatever length, is few enough word edits
+    away: ``similarity`` is one less the edits per word of the item, and at least
+    ``min_similarity``.  Case and punctuation don't count.  The best passage is reported, the
+    first among equals.  Null and empty texts hold nothing and are not found.
 
     The benchmark goes to every executor, so its size is checked first: one of more than
     ``max_benchmark_bytes`` must be searched for in parts.

@@ -156,6 +156,38 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert none.count() == 0
 
 
+@pytest.mark.parametrize("length", [10, 15, 40])
+@pytest.mark.parametrize("edit", ["insert", "delete", "mixed"])
+def test_benchmark_items_are_found_at_the_limit(length, edit):
+    rnd = random.Random(f"{length}{edit}")
+    texts = {i: made_up(2000 + i, length) for i in range(60)}
+    search = benchmark_leaks.Items(texts)
+    docs = []
+    for text in texts.values():
+        words = text.split()
+        for n, place in enumerate(sorted(rnd.sample(range(1, length - 1), length // 5), reverse=True)):
+            kind = edit if edit != "mixed" else ("insert", "delete", "change")[n % 3]
+            words[place : place + (kind != "insert")] = [] if kind == "delete" else ["other"]
+        docs.append(search.hash_words(" ".join([made_up(rnd.random(), 70), *words, made_up(rnd.random(), 50)])))
+    found = list(search.search(docs))
+    assert [f[:2] for f in found] == [(i, i) for i in range(60)]
+    assert all(f[2] >= 0.8 - 1e-9 and abs(f[3] - 70) <= length // 5 for f in found)
+
+
+def test_alignment_matches_a_plain_table():
+    rnd = random.Random(12)
+    for _ in range(300):
+        item, words = ([rnd.randrange(4) for _ in range(n)] for n in (rnd.randrange(1, 12), rnd.randrange(1, 30)))
+        for free in (True, False):
+            column, expected = list(range(len(item) + 1)), []
+            for n, word in enumerate(words, 1):
+                last, column[0] = column[0], 0 if free else n
+                for i, other in enumerate(item, 1):
+                    last, column[i] = column[i], min(column[i] + 1, column[i - 1] + 1, last + (word != other))
+                expected.append(column[-1])
+            assert list(benchmark_leaks._distances(benchmark_leaks._places(item), len(item), words, free)) == expected
+
+
 @pytest.mark.parametrize("crowd, piece", [(repeated_bytes.CROWD, repeated_bytes.PIECE), (2, 1000)])
 def test_repeated_passages_against_a_plain_scan(spark, monkeypatch, crowd, piece):
     monkeypatch.setattr(repeated_bytes, "PIECE", piece)
