@@ -53,7 +53,8 @@ def matching_rule(url: Column, rules: Sequence[tuple[str, str]] = RULES) -> Colu
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Columns ``url`` and ``target``: canonical links and refresh redirects found in pages.
 
-    Relative targets and pages without such a link give no row.
+    Relative targets are resolved against the page's address.  Pages without such a link, and
+    links that lead to no web address, give no row.
     """
     canonical = F.regexp_extract(html, _TAG.format("link", "rel\\s*=\\s*[\"']?canonical"), 0)
     refresh = F.regexp_extract(html, _TAG.format("meta", "http-equiv\\s*=\\s*[\"']?refresh"), 0)
@@ -61,7 +62,31 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         F.regexp_extract(canonical, "(?i)\\bhref\\s*=\\s*[\"']?([^\"'\\s>]+)", 1),
         F.regexp_extract(refresh, "(?i)\\burl\\s*=\\s*[\"']?([^\"'\\s>]+)", 1),
     )
-    return pages.select(F.col(url).alias("url"), F.explode(targets).alias("target")).filter(F.contains("target", F.lit("://")))
+    found = pages.select(F.col(url).alias("url"), F.explode(targets).alias("target")).filter("target <> ''")
+    return found.withColumn("target", resolve(F.col("url"), F.col("target"))).filter(F.contains("target", F.lit("://")))
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The address that ``target`` means in a page at ``base``."""
+    scheme, origin = F.regexp_extract(base, r"^([^:/?#]+:)//", 1), F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*", 0)
+    path, tail = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    folder = F.regexp_extract(path_of(base), r"(?s)^.*/", 0)
+    whole = F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    # A last "." or ".." names a folder, so a slash stays behind it.
+    steps = F.split(F.regexp_replace(whole, r"(/\.\.?)$", "$1/"), "/")
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.when(F.size(done) > 1, F.slice(done, F.lit(1), F.size(done) - 1)).otherwise(done)
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    walked = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(origin == "", F.lit(None))
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(path == "", F.concat(origin, path_of(base), F.when(tail.startswith("#"), F.regexp_extract(base, r"\?[^#]*", 0)).otherwise(""), tail))
+        .otherwise(F.concat(origin, walked, tail))
+    )
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from urllib.parse import urljoin
 
 import pytest
 
@@ -55,6 +56,16 @@ def test_links_in_pages(spark):
     assert {tuple(r) for r in urls.page_links(pages).collect()} == {("u0", "http://a.b/c"), ("u1", "http://d.e/")}
 
 
+def test_relative_links_are_resolved(spark):
+    base = "http://a.b/c/d?q=1#z"
+    targets = ["/x", "x", "../x?y", "./", "..", "../../../x/./y", "//e.f/g", "https://h.i/", "?r", "#s", "mailto:j@k.l"]
+    html = [(base, f"<link rel=canonical href='{t}'>") for t in targets]
+    got = {r.target for r in urls.page_links(spark.createDataFrame(html, "url string, html string")).collect()}
+    assert got == {urljoin(base, t) for t in targets[:-1]}
+    bare = spark.createDataFrame([("http://a.b", "<link rel=canonical href=x>"), ("none", "<link rel=canonical href=x>")], "url string, html string")
+    assert [tuple(r) for r in urls.page_links(bare).collect()] == [("http://a.b", "http://a.b/x")]
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_slots(names, 1009), sharding.fill_slots(names[:-1], 1009)
