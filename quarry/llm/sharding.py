@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import work_path
 from quarry.sources.tables import load_table
 
 SLOTS = 65_537  # prime, and large beside the number of shards
@@ -50,7 +51,20 @@ def assign_shards(df: DataFrame, key: str, shards: Sequence[str], slots: int = S
     return rows.join(F.broadcast(table), "slot").select(*[c for c in rows.columns if c != "slot"], "slot", "shard")
 
 
+def write_shards(df: DataFrame, key: str, shards: Sequence[str], path: str) -> DataFrame:
+    """Write whole rows to one folder per shard below ``path``; returns what was written.
+
+    Rows of a shard are brought together, so that it has few files; a shard that is large for
+    one task is split over several.
+    """
+    placed = assign_shards(df, key, shards)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def document_shards_job(spark: SparkSession, folder: str, shards: int = 256) -> DataFrame:
-    """Shard of every document, with the length that balances the shards' sizes."""
-    docs = load_table(spark, folder, "documents").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
-    return assign_shards(docs, "doc_id", [f"shard-{i:05d}" for i in range(shards)])
+    """Write all documents by shard; the shard and the length in bytes of every one written."""
+    docs = load_table(spark, folder, "documents")
+    names = [f"shard-{i:05d}" for i in range(shards)]
+    written = write_shards(docs, "doc_id", names, work_path(spark, "document-shards"))
+    return written.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "slot", "shard")

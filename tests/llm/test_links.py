@@ -77,3 +77,16 @@ def test_shards_are_even_and_stable(spark):
     rows = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "doc_id long, slot string")
     placed = sharding.assign_shards(rows, "doc_id", names).collect()
     assert len(placed) == 3 and len({r.shard for r in placed if r.doc_id == 1}) == 1
+
+
+def test_whole_rows_are_written_by_shard(spark, tmp_out):
+    rows = [(i, f"text {i}", "en") for i in range(200)] + [(7, f"again {i}", "de") for i in range(500)]
+    rows += [(900, "long " * 400_000, "fr"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    names = [f"s{i}" for i in range(5)]
+    written = sharding.write_shards(docs, "doc_id", names, f"{tmp_out}/shards")
+    assert Counter(tuple(r) for r in written.select(docs.columns).collect()) == Counter(rows)
+    expected = {(r.doc_id, r.shard) for r in sharding.assign_shards(docs, "doc_id", names).collect()}
+    for name in names:
+        stored = spark.read.parquet(f"{tmp_out}/shards/shard={name}").select("doc_id").distinct().collect()
+        assert {r.doc_id for r in stored} == {i for i, shard in expected if shard == name}
