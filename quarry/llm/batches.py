@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Functions of this package travel with the job, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules["quarry.llm"])
-
-
 # Rows worked on at a time: few enough that long texts and their results fit in memory.
 SLICE = 1000
 
