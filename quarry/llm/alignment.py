@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,33 +25,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.batches import SLICE, Memo
+from quarry.llm.batches import SLICE
 from quarry.llm.vocabulary import ENGLISH, PATTERN, PIECES, load_byte_level, vocabulary_path
 from quarry.session import work_path
 from quarry.sources.tables import load_table
 
 # A space behind anything but white space: tokens end before it in both vocabularies.
 WORD_END = re.compile(r"(?<=\S) ")
-LONG_WORD = 64
+# Words are remembered until they have so many characters together.
+HELD_CHARACTERS = 4_000_000
 # Pairs of ids whose counts may be sent to every executor, at some 50 bytes each.
 SENT_PAIRS = 2_000_000
 
 
 def same_ends(a: list[int], b: list[int], i: int, j: int) -> int:
-    """For how many tokens from ``i`` and ``j`` on the two lists of ends agree."""
-    run, step = 0, 1
-    while step and i + run < len(a):
-        one = a[i + run : i + run + step]
-        if one == b[j + run : j + run + step]:
-            run += len(one)
-            step *= 2
-        else:
-            step = step // 2 if step > 1 else 0
-            while step:  # the first difference lies within the last slice
-                if a[i + run : i + run + step] == b[j + run : j + run + step]:
-                    run += step
-                step //= 2
-    return run
+    """For how many tokens from ``i`` and ``j`` on the two lists agree, which they do there."""
+    run, step = 1, 1
+    while i + run < len(a) and a[i + run : i + run + step] == b[j + run : j + run + step]:
+        run += step
+        step *= 2
+    while step > 1:  # the first difference lies within the last slice
+        step //= 2
+        if a[i + run : i + run + step] == b[j + run : j + run + step]:
+            run += step
+    return min(run, len(a) - i)
 
 
 def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[int], list[int]]:
@@ -62,28 +60,29 @@ def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[int],
     groups, left, right = [], [], []
     i = j = 0
     while i < len(a):
-        run = same_ends(a, b, i, j)
-        left += range(i, i + run)
-        right += range(j, j + run)
-        groups += zip(range(i + 1, i + run + 1), range(j + 1, j + run + 1))
-        i, j = i + run, j + run
-        if i < len(a):
-            while a[i] != b[j]:
-                left.append(i)
-                right.append(j)
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
+        if a[i] == b[j]:
+            run = same_ends(a, b, i, j)
+            left += range(i, i + run)
+            right += range(j, j + run)
+            groups += zip(range(i + 1, i + run + 1), range(j + 1, j + run + 1))
+            i, j = i + run, j + run
+            continue
+        while a[i] != b[j]:
             left.append(i)
             right.append(j)
-            i, j = i + 1, j + 1
-            groups.append((i, j))
+            if a[i] < b[j]:
+                i += 1
+            else:
+                j += 1
+        left.append(i)
+        right.append(j)
+        i, j = i + 1, j + 1
+        groups.append((i, j))
     return groups, left, right
 
 
 class Aligner:
-    """Encodes words with both vocabularies and aligns the results."""
+    """Encodes words with both vocabularies, aligns the results and remembers them."""
 
     def __init__(self, ranks: dict[bytes, int], vocabulary: str, model: bytes):
         self.byte_level = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -95,8 +94,9 @@ class Aligner:
             bytes([int(piece(i)[3:5], 16)]) if self.pieces.is_byte(i) else piece(i).replace("▁", " ").encode()
             for i in range(self.pieces.vocab_size())
         ]
-        self.space = self.pieces.piece_to_id("▁")
-        self.words = Memo(self.word)
+        self.space = [self.pieces.piece_to_id("▁")]
+        self.words: dict[str, tuple | None] = {}
+        self.held = 0
 
     def encode(self, text: str) -> list[int]:
         try:
@@ -107,33 +107,45 @@ class Aligner:
                 self.slower.encode_special_tokens = True
             return self.slower.encode(text, add_special_tokens=False).ids
 
-    def word(self, word: str) -> tuple[str, bytes, int, int, int] | None:
+    def learn(self, words: set[str]) -> None:
+        """Align those of ``words`` that are new."""
+        if self.held > HELD_CHARACTERS:
+            self.words.clear()
+            self.held = 0
+        new = list(words.difference(self.words))
+        self.held += sum(map(len, new))
+        for word, b in zip(new, self.pieces.encode(new, num_threads=1)):
+            self.words[word] = self.word(word, self.encode(f" {word}"), b if word else self.space)
+
+    def word(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int, int] | None:
         """Groups as text, links as pairs of ids, and the numbers of tokens and groups.
 
         None if a vocabulary does not give back the word and the space before it.
         """
-        a, b = self.encode(f" {word}"), self.pieces.encode(word) if word else [self.space]
-        in_a, in_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        in_a, in_b = list(map(self.a_bytes.__getitem__, a)), list(map(self.b_bytes.__getitem__, b))
         if not b"".join(in_a) == b"".join(in_b) == f" {word}".encode():
             return None
         groups, left, right = align(list(accumulate(map(len, in_a))), list(accumulate(map(len, in_b))))
-        a_ids, b_ids = list(map(str, a)), list(map(str, b))
-        written = ";".join(
-            f"{','.join(a_ids[i:k])}|{','.join(b_ids[j:m])}" for (i, j), (k, m) in zip([(0, 0), *groups], groups)
-        )
-        links = np.array(a, np.int64)[left] << 32 | np.array(b, np.int64)[right]
-        return written, links.tobytes(), len(a), len(b), len(groups)
-
-    def text(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
+        written, i, j = [], 0, 0
+        for k, m in groups:
+            single = k - i == 1 and m - j == 1
+            written.append(f"{a[i]}|{b[j]}" if single else f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+            i, j = k, m
+        links = array("q", [a[i] << 32 | b[j] for i, j in zip(left, right)])
+        return ";".join(written), links.tobytes(), len(a), len(b), len(groups)
+
+    def texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """Numbers of tokens and groups, digest of the groups, links; all empty without tokens."""
-        self.words.trim()
-        words = WORD_END.split(text) if text else []
-        found = [self.words[w] if len(w) <= LONG_WORD else self.word(w) for w in words]
-        if not found or None in found:
-            return 0, 0, 0, "", np.empty(0, np.int64)
-        written, links, n_a, n_b, n_groups = zip(*found)
-        digest = hashlib.sha256(";".join(written).encode()).hexdigest()
-        return sum(n_a), sum(n_b), sum(n_groups), digest, np.frombuffer(b"".join(links), np.int64)
+        split = [WORD_END.split(text) if text else [] for text in texts]
+        self.learn(set(chain.from_iterable(split)))
+        for words in split:
+            found = list(map(self.words.__getitem__, words))
+            if not found or None in found:
+                yield 0, 0, 0, "", np.empty(0, np.int64)
+                continue
+            written, links, n_a, n_b, n_groups = zip(*found)
+            digest = hashlib.sha256(";".join(written).encode()).hexdigest()
+            yield sum(n_a), sum(n_b), sum(n_groups), digest, np.frombuffer(b"".join(links), np.int64)
 
 
 def align_texts(df: DataFrame, vocabulary: str | None = None, pieces: str | None = None) -> DataFrame:
@@ -150,7 +162,7 @@ def align_texts(df: DataFrame, vocabulary: str | None = None, pieces: str | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ranks, written, model)
         for batch in (whole.slice(i, SLICE) for whole in batches for i in range(0, whole.num_rows, SLICE)):
-            n_a, n_b, n_groups, digests, links = zip(*map(aligner.text, batch.column(1).to_pylist()))
+            n_a, n_b, n_groups, digests, links = zip(*aligner.texts(batch.column(1).to_pylist()))
             pairs, counts = zip(*(np.unique(link, return_counts=True) for link in links))
             offsets = pa.array(np.cumsum([0, *map(len, pairs)]).astype(np.int32))
             pair, count = np.concatenate(pairs), np.concatenate(counts)
