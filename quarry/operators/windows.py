@@ -16,6 +16,13 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the other columns of ``groups``; null keys match null keys."""
+    named = groups.select(*[F.col(k).alias(f"__g_{i}") for i, k in enumerate(keys)], *[c for c in groups.columns if c not in keys])
+    same = [rows[k].eqNullSafe(named[f"__g_{i}"]) for i, k in enumerate(keys)]
+    return rows.join(named, same).drop(*[f"__g_{i}" for i in range(len(keys))])
+
+
 def _bucketed_prefix(df: DataFrame, key: Column, order: list, weight: Column | None, name: str,
                      buckets: int | None, rel_error: float) -> DataFrame:
     """Sum of ``weight`` (1 per row when None) over all rows before each row in
@@ -110,7 +117,7 @@ def running_sum_chunked(df: DataFrame, partition: list[str], chunk: str, order:
     w_chunks = Window.partitionBy(*partition).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*partition, chunk, F.coalesce(F.sum("__tot").over(w_chunks), F.lit(0.0)).alias("__off"))
     return (
-        local.join(offsets, [*partition, chunk])
+        _join_groups(local, offsets, [*partition, chunk])
         .withColumn(name, F.col("__off") + F.col("__local"))
         .drop("__local", "__off")
     )
@@ -137,7 +144,7 @@ def next_value_chunked(df: DataFrame, partition: list[str], chunk: Column, order
         *partition, "__c", F.lead(F.struct(F.col("__head").alias("v"))).over(w_heads).alias("__next_head")
     )
     return (
-        nxt.join(following, [*partition, "__c"])
+        _join_groups(nxt, following, [*partition, "__c"])
         .withColumn(name, F.coalesce(F.col("__next"), F.col("__next_head"))["v"])
         .drop("__c", "__next", "__next_head")
     )
@@ -188,13 +195,13 @@ def moving_avg_chunked(df: DataFrame, partition: list[str], chunk: str, order: l
     ctx = edges.select(*partition, chunk, "__p", "__n", prev.alias("__prev"), nxt.alias("__next"))
     heads = ctx.where(F.col("__p") == 1).select(*partition, chunk, "__prev")
     tails = ctx.where(F.col("__p") == F.col("__n")).select(*partition, chunk, "__next")
-    per_chunk = heads.join(tails, [*partition, chunk])
+    per_chunk = _join_groups(heads, tails, [*partition, chunk])
 
     def extra(arr, take):
         picked = F.filter(F.slice(arr, 1, F.greatest(take, F.lit(0))), lambda x: x.isNotNull() & x["v"].isNotNull())
         return F.aggregate(picked, F.lit(0.0), lambda acc, x: acc + x["v"]), F.size(picked)
 
-    joined = base.join(per_chunk, [*partition, chunk])
+    joined = _join_groups(base, per_chunk, [*partition, chunk])
     sp, cp = extra(F.col("__prev"), F.lit(before) - p + 1) if before else (F.lit(0.0), F.lit(0))
     sn, cn = extra(F.col("__next"), p + after - n) if after else (F.lit(0.0), F.lit(0))
     total = F.coalesce(F.col("__s"), F.lit(0.0)) + sp + sn

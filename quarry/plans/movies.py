@@ -96,3 +96,49 @@ SELECT genre, CAST(position AS INTEGER) AS position, id, avg_rate, CAST(ratings
   SELECT *, row_number() OVER (PARTITION BY genre ORDER BY avg_rate DESC, ratings DESC, id) AS position FROM j)
 WHERE position <= 3
 """
+
+
+def liked_together(likes: DataFrame, block: int = 256) -> DataFrame:
+    """``movie, other_movie, shared``: how many users have both, for ``movie < other_movie``.
+
+    ``likes(uid, movie)`` has distinct rows.  A user's movies are dealt out in blocks of about
+    ``block``, and each two blocks of a user meet in a row of their own, so a user with very
+    many movies is spread over many tasks.  Pairs are counted before they are shuffled.
+    """
+    sizes = likes.groupBy("uid").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    dealt = likes.join(sizes, "uid").withColumn("block", F.pmod(F.xxhash64("movie"), "blocks"))
+    lists = dealt.groupBy("uid", "block").agg(F.collect_list("movie").alias("movies"))
+    others = lists.select("uid", F.col("block").alias("other_block"), F.col("movies").alias("others"))
+    pairs = (
+        lists.join(others, "uid").where("block <= other_block")
+        .select("others", (F.col("block") == F.col("other_block")).alias("same"), F.explode("movies").alias("a"))
+        .select("a", "same", F.explode("others").alias("b")).where("a <> b and (not same or a < b)")
+    )
+    return pairs.groupBy(F.least("a", "b").alias("movie"), F.greatest("a", "b").alias("other_movie")).agg(F.count("*").alias("shared"))
+
+
+def similar_movies(ratings: DataFrame, min_rate: int = 4, n: int = 5, block: int = 256) -> DataFrame:
+    """For each movie the ``n`` others that most of its friends like too.
+
+    A user likes a movie that they rated ``min_rate`` or better at least once.
+    """
+    likes = ratings.where((F.col("rate") >= min_rate) & F.col("uid").isNotNull() & F.col("movie").isNotNull())
+    counts = liked_together(likes.select("uid", "movie").distinct(), block)
+    # Both directions of a pair come from one pass over the counts.
+    sides = F.array(F.struct("movie", "other_movie"), F.struct(F.col("other_movie").alias("movie"), F.col("movie").alias("other_movie")))
+    both = counts.select(F.explode(sides).alias("side"), "shared").select("side.*", "shared")
+    ranked = top_n_per_group(both, ["movie"], [F.col("shared").desc(), F.col("other_movie")], n)
+    return ranked.select("movie", "position", "other_movie", "shared")
+
+
+def similar_movies_job(spark, data_dir):
+    return similar_movies(load_table(spark, data_dir, "ratings"))
+
+
+SIMILAR_MOVIES_SQL = """
+WITH likes AS (SELECT DISTINCT movie, uid FROM ratings WHERE rate >= 4),
+pairs AS (SELECT a.movie, b.movie AS other_movie, count(*) AS shared
+          FROM likes a JOIN likes b ON a.uid = b.uid AND a.movie <> b.movie GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie ORDER BY shared DESC, other_movie) AS position FROM pairs)
+SELECT movie, CAST(position AS INTEGER) AS position, other_movie, shared FROM ranked WHERE position <= 5
+"""

@@ -12,6 +12,7 @@ are computed per (phone, station) so that a hot phone is spread over its station
 from __future__ import annotations
 
 import hmac
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -23,6 +24,7 @@ from quarry.functions.times import compact_time, sql_datetime, utc_date
 from quarry.operators.aggregates import count_by_value
 from quarry.operators.joins import cogroup
 from quarry.operators.ordering import top_k
+from quarry.operators.udfs import map_batches
 from quarry.operators.windows import next_value_chunked
 from quarry.session import work_path
 from quarry.sources.catalog import attach_partition, ensure_table, point_table_at
@@ -126,16 +128,27 @@ WHERE login_date IS NULL OR NOT regexp_full_match(login_date, '[0-9]{4}-[0-9]{2}
 """
 
 
-def pseudonymised_logins(logins: DataFrame, secret: str = "demo-key") -> DataFrame:
-    """Login records with the phone number replaced by its HMAC-SHA-256 under ``secret``."""
+def phone_codes(secret: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function that replaces the phone numbers of a batch by their HMAC-SHA-256 under ``secret``."""
 
     def code(batch: pa.RecordBatch) -> pa.RecordBatch:
         phones = batch.column(0).to_pylist()
         codes = [None if p is None else hmac.new(secret.encode(), p.encode(), "sha256").hexdigest() for p in phones]
         return pa.RecordBatch.from_arrays([pa.array(codes, pa.string()), *batch.columns[1:]], ["phone_code", *LOGIN_COLUMNS[1:]])
 
+    return code
+
+
+def pseudonymised_logins(
+    logins: DataFrame, secret: str = "demo-key", replace: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+) -> DataFrame:
+    """Login records with a code in place of the phone number.
+
+    ``replace`` may be any function that takes a batch of login records and returns one with
+    ``phone_code`` as its first column; by default it is :func:`phone_codes` with ``secret``.
+    """
     fields = [T.StructField("phone_code", T.StringType()), *LOGINS_SCHEMA.fields[1:]]
-    return logins.select(*LOGIN_COLUMNS).mapInArrow(lambda batches: map(code, batches), T.StructType(fields))
+    return map_batches(logins.select(*LOGIN_COLUMNS), replace or phone_codes(secret), T.StructType(fields))
 
 
 def pseudonymised_logins_job(spark, data_dir):
@@ -462,21 +475,24 @@ FROM n WHERE station_id <> to_station GROUP BY 1, 2
 """
 
 
-def export_sorted(station_log: DataFrame, path: str) -> None:
+def export_sorted(station_log: DataFrame, path: str, least_files: int = 4) -> None:
     """Write the log in order of phone, time, station and status.
 
     Each file holds one stretch of that order, in order, so one phone's history lies in one
-    file or a few neighbouring ones.
+    file or a few neighbouring ones.  There are as many files as the log is read in parts, and
+    ``least_files`` if it has so many rows.
     """
     order = ["phone", "time", "station_id", "status"]
-    station_log.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    files = max(least_files, station_log.rdd.getNumPartitions())
+    station_log.select(*order).repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
 
 
 def read_sorted(spark: SparkSession, path: str) -> DataFrame:
     """A sorted export with ``file_no``, the place of each row's file in the order."""
     rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file_name"))
-    files = rows.select("file_name").distinct()  # file names follow the order
-    numbers = files.withColumn("file_no", F.row_number().over(Window.orderBy("file_name")) - 1)
+    part = F.regexp_extract("file_name", r"part-(\d+)", 1).cast("int")  # counted in the order of the rows
+    files = rows.select("file_name").distinct()
+    numbers = files.withColumn("file_no", F.row_number().over(Window.orderBy(part, "file_name")) - 1)
     return rows.join(numbers, "file_name").select("file_no", "phone", "time", "station_id", "status")
 
 

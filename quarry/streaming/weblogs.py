@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import split_first
 from quarry.functions.weblog import ACCESS_COLUMNS, classify_access_lines
-from quarry.streaming.runner import with_trigger
+from quarry.session import work_path
+from quarry.sources.tables import load_stream
+from quarry.streaming.runner import drain, with_trigger
 
 
 def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,10 +21,16 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.text(folder).withColumnRenamed("value", "line")
 
 
+# Addresses that are blocked unless the caller names others.
+BLOCKLIST = [("1.1.1.1", True), ("2.2.2.2", True)]
+
+
 def split_ip_rest(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """(ip, rest) split at the first '|'; lines without '|' are dropped."""
-    ip, rest = split_first(F.col(line_col), "|")
-    return lines.select(ip.alias("ip"), rest.alias("rest")).where(F.col("ip").isNotNull())
+    """(ip, rest): the second '|' field, and the line without it; lines without '|' are dropped."""
+    first, after = split_first(F.col(line_col), "|")
+    ip = F.substring_index(after, "|", 1)
+    rest = F.concat(first, F.substr(after, F.length(ip) + 1))
+    return lines.where(after.isNotNull()).select(ip.alias("ip"), rest.alias("rest"))
 
 
 def drop_blocked(lines: DataFrame, blocklist: DataFrame, line_col: str = "line") -> DataFrame:
@@ -47,6 +55,22 @@ def blocked_ip_filter(stream: DataFrame, blocklist: DataFrame, out_path: str, ch
     return with_trigger(writer, trigger).start()
 
 
+def blocked_ip_filter_job(spark: SparkSession, data_dir: str, blocklist: list[tuple[str, bool | None]] = BLOCKLIST) -> DataFrame:
+    """The access log streamed through :func:`blocked_ip_filter`, and what has passed."""
+    base = work_path(spark, "blocked_ip_filter")
+    blocked = spark.createDataFrame(blocklist, "ip string, blocked boolean")
+    drain(blocked_ip_filter(load_stream(spark, data_dir, "access_log"), blocked, f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.schema("ip string, rest string").parquet(f"{base}/out")
+
+
+BLOCKED_IP_FILTER_SQL = """
+WITH s AS (SELECT line, instr(line, '|') AS p FROM access_log),
+t AS (SELECT substr(line, 1, p - 1) AS head, substr(line, p + 1) AS tail, split_part(substr(line, p + 1), '|', 1) AS ip
+      FROM s WHERE p > 0)
+SELECT ip, head || substr(tail, length(ip) + 1) AS rest FROM t WHERE ip NOT IN ('1.1.1.1', '2.2.2.2')
+"""
+
+
 def access_ingest(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Parse arriving lines; parsed rows and rejects go to per-batch folders.
 

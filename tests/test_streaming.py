@@ -120,11 +120,12 @@ def test_redelivered_camera_messages_stored_once(spark, tmp_out):
 
 
 def test_blocklist_only_blocks_true_entries(spark):
-    lines = spark.createDataFrame([("1.1.1.1|a",), ("2.2.2.2|b",), ("3.3.3.3|c",), ("no-bar",), ("1.1.1.1|d",)],
-                                  "line string")
+    texts = ["1|1.1.1.1|a", "2|2.2.2.2|b|x", "3|3.3.3.3", "no-bar", "4|1.1.1.1|d", "1.1.1.1|5|e", "|", "6|| 1.1.1.1", None]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
     block = spark.createDataFrame([("1.1.1.1", True), ("2.2.2.2", False), ("3.3.3.3", None)], "ip string, blocked boolean")
+    block = block.union(block)
     got = sorted((r["ip"], r["rest"]) for r in drop_blocked(lines, block).collect())
-    assert got == [("2.2.2.2", "b"), ("3.3.3.3", "c")]
+    assert got == [("", ""), ("", "6| 1.1.1.1"), ("2.2.2.2", "2|b|x"), ("3.3.3.3", "3"), ("5", "1.1.1.1|e")]
 
 
 def test_word_counts_match_plain_python(spark):

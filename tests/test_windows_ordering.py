@@ -145,3 +145,11 @@ def test_rank_by_value_many_buckets_matches_rank_window(spark):
     got = {r["u"]: r["rank"] for r in rank_by_value(df, "n", buckets=6).collect()}
     want = {r["u"]: r["r"] for r in df.select("u", F.rank().over(Window.orderBy(F.col("n").desc())).alias("r")).collect()}
     assert got == want
+
+
+def test_rows_without_a_group_key_stay(spark):
+    df = spark.createDataFrame([(None, 1, 1.0), (None, 2, 2.0), ("p", 1, 4.0)], "p string, d int, v double")
+    sums = running_sum_chunked(df, ["p"], "d", ["v"], "v", "s").collect()
+    assert sorted((r.p or "", r.d, r.s) for r in sums) == [("", 1, 1.0), ("", 2, 3.0), ("p", 1, 4.0)]
+    following = next_value_chunked(df, ["p"], F.col("d"), ["d"], "v", "next").collect()
+    assert sorted((r.p or "", r.d, r.next) for r in following) == [("", 1, 2.0), ("", 2, None), ("p", 1, None)]
