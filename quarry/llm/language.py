@@ -25,15 +25,16 @@ LEVEL = 3
 def sample_texts(df: DataFrame, texts: int = 64, max_bytes: int = 4096, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Lower-cased sample text per language, to compress against.
 
-    At most ``texts`` whole texts of 200 to ``max_bytes`` bytes per language, the choice
-    depending on nothing but the texts: the smallest hash in each of ``texts`` hash classes.
-    These two parameters bound what the driver receives.
+    At most ``texts`` texts per language, of each the first ``max_bytes`` characters.  The
+    choice depends on nothing but the texts: in each of ``texts`` hash classes one of 200
+    bytes or more if there is any, with the smallest hash.  These two parameters bound what
+    the driver receives.
     """
-    size, order = F.octet_length(text), F.xxhash64(text)
+    order = F.struct((F.octet_length(text) < 200).alias("short"), F.xxhash64(text).alias("hash"))
     rows = (
-        df.select(F.col(lang).alias("lang"), F.col(text).alias("text"), order.alias("order"))
-        .filter(F.col("lang").isNotNull() & size.between(200, max_bytes))
-        .groupBy("lang", F.pmod("order", F.lit(texts)).alias("hash_class"))
+        df.select(F.col(lang).alias("lang"), F.left(F.col(text), F.lit(max_bytes)).alias("text"), order.alias("order"))
+        .filter("lang is not null and text <> ''")
+        .groupBy("lang", F.pmod("order.hash", F.lit(texts)).alias("hash_class"))
         .agg(F.min_by("text", "order").alias("text"))
         .orderBy("lang", "hash_class")
         .collect()
@@ -51,11 +52,10 @@ def classify(
 
     ``score`` is the share by which the best language compresses smaller than the next one
     (1 if there is just one language); ``reliable`` is false where it is under
-    ``min_margin``.  A text that is null or has no letter gets ``und`` and score 0.
+    ``min_margin``.  A text that is null or has no letter gets ``und`` and score 0, and so does
+    every text if there are no ``samples``.
     """
     samples = dict(samples)
-    if not samples:
-        raise ValueError("no sample text for any language")
 
     def make():
         letter = regex.compile(r"\p{L}")
@@ -66,7 +66,7 @@ def classify(
             packers[name] = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_checksum=False)
 
         def predict(value: str | None):
-            if value is None or not letter.search(value):
+            if not packers or value is None or not letter.search(value):
                 return UNKNOWN, 0.0, False
             raw = value.lower().encode()
             blocks = [raw[i : i + BLOCK_BYTES] for i in range(0, len(raw), BLOCK_BYTES)]

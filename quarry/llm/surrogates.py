@@ -10,6 +10,8 @@ this before anything is replaced.
 
 from __future__ import annotations
 
+import hmac
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import load_table
 
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _TITLES = {
     "male": ["Mr", "Herr", "Señor", "Monsieur", "Sir"],
     "female": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Lady"],
@@ -29,7 +31,8 @@ _NAME = r"\p{Lu}\p{Ll}+"
 PATTERNS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]++(?:\.[\p{L}\d-]++)*\.\p{L}{2,}+",
     "secret": r"(?<![\p{L}\d])(?=[A-Fa-f]*\d)[\dA-Fa-f]{32,}+(?![\p{L}\d])",
-    "phone": r"(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\d)",
+    "phone": r"(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\d)"
+    r"|(?<![\p{L}\d(])\(\d{2,5}\)[ -]?\d{3,4}[ -]\d{3,4}(?!\d)|(?<![\p{L}\d.+-])\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d|[.-]\d)",
     "card": r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?!\d)",
     "ipv4": rf"(?<![\p{{L}}\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "person": rf"\b(?:{'|'.join(t for titles in _TITLES.values() for t in titles)})\.? {_NAME}(?:[ -]{_NAME})?",
@@ -50,6 +53,9 @@ ALPHABETS = [
 ]
 HEX, HEX_CAPITALS = ["0123456789abcdef"], ["0123456789ABCDEF"]
 ROUNDS = 4
+# How often a permuted name may meet a known one in a row.
+WALKS = 2
+ATTEMPTS = 8
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -89,17 +95,37 @@ def permute(value: Column, key: str, letters: Column) -> Column:
     return _bind(state, lambda s: F.concat(s["a"], s["b"]))
 
 
+def _passes_check(number: Column) -> Column:
+    """Whether the check digit of a card number fits: every second digit counts double, from the right."""
+    digits = F.split(F.reverse(F.regexp_replace(number, r"\D", "")), "")
+    doubled = lambda d: F.floor(2 * d / 10) + 2 * d % 10
+    worth = F.transform(digits, lambda c, i: F.when(i % 2 == 0, c.cast("int")).otherwise(doubled(c.cast("int"))).cast("long"))
+    return F.aggregate(worth, F.lit(0).cast("long"), lambda total, w: total + F.coalesce(w, F.lit(0).cast("long"))) % 10 == 0
+
+
+def exchanged_names(key: str) -> dict[str, str]:
+    """Each known given name's surrogate: the next one of its gender in an order that the key gives."""
+    found = {}
+    for names in GIVEN_NAMES.values():
+        order = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        found |= dict(zip(order, order[1:] + order[:1]))
+    return found
+
+
 def _surrogate_name(value: Column, key: str, letters: Column) -> Column:
-    """The form of address stays; known given names are exchanged within their gender."""
-    turn = sum(key.encode()) % 13 + 1
+    """The form of address stays; known given names are exchanged within their gender.
+
+    Another name that turns into a known one is permuted again, so no two names share a result.
+    """
+    exchanged = exchanged_names(key)
+    known, instead = F.array(*map(F.lit, exchanged)), F.array(*map(F.lit, exchanged.values()))
 
     def word(w: Column, i: Column) -> Column:
-        out = permute(w, key, letters)
-        for names in GIVEN_NAMES.values():
-            listed = F.array(*map(F.lit, names))
-            at = F.array_position(listed, w).cast("int")
-            out = F.when(at > 0, F.get(listed, F.pmod(at - 1 + turn, F.lit(len(names))))).otherwise(out)
-        return F.when(i == 0, w).otherwise(out)
+        at = F.array_position(known, w).cast("int")
+        other = permute(w, key, letters)
+        for _ in range(WALKS):
+            other = _bind(other, lambda o: F.when(F.array_contains(known, o), permute(o, key, letters)).otherwise(o))
+        return F.when(i == 0, w).when(at > 0, F.get(instead, at - 1)).otherwise(other)
 
     return F.array_join(F.transform(F.split(value, " "), word), " ")
 
@@ -109,7 +135,8 @@ def surrogate(entity: Column, key: str) -> Column:
 
     What stays as it is: an e-mail address's last label, a phone number's country code, a
     person's form of address.  An IPv4 address is permuted as eight hexadecimal digits, so
-    the result is an address too.
+    the result is an address too.  A long number that fails the check of card numbers, like a
+    book's or an article's, is none and stays whole.
     """
     is_ip = entity.rlike(f"^(?:{PATTERNS['ipv4']})$")
     is_secret = entity.rlike(f"^(?:{PATTERNS['secret']})$")
@@ -131,7 +158,8 @@ def surrogate(entity: Column, key: str) -> Column:
         .otherwise(F.concat(m["head"], m["middle"], m["tail"])),
     )
     is_person = entity.rlike(f"^(?:{PATTERNS['person']})$")
-    return F.when(is_person, _surrogate_name(entity, key, _letters(ALPHABETS))).otherwise(joined)
+    no_card = entity.rlike(f"^(?:{PATTERNS['card']})$") & ~_passes_check(entity)
+    return F.when(is_person, _surrogate_name(entity, key, _letters(ALPHABETS))).when(no_card, entity).otherwise(joined)
 
 
 def _may_hold_entity(text: Column) -> Column:
@@ -150,17 +178,22 @@ def find_entities(df: DataFrame, text: str = "text") -> DataFrame:
     return df.select(F.explode(_entities(F.col(text))).alias("entity"))
 
 
-def distinct_key(df: DataFrame, key: str, text: str = "text") -> str:
-    """``key``, extended by a number if two entities of ``df`` would share a surrogate."""
+def distinct_key(df: DataFrame, key: str | None = None, text: str = "text") -> str:
+    """``key``, extended by a number if two entities of ``df`` would share a surrogate.
+
+    Without a key a random one is drawn, whose surrogates agree within this run only.  Raises
+    an error if several keys in a row leave two entities with one surrogate.
+    """
+    key = key or secrets.token_hex(16)
     entities = find_entities(df, text).distinct().persist()
     try:
-        attempt = 0
-        while True:
+        for attempt in range(ATTEMPTS):
             tried = f"{key}#{attempt}"
-            shared = entities.groupBy(surrogate(F.col("entity"), tried).alias("s")).count().filter("count > 1")
-            if shared.isEmpty():
+            shared = entities.groupBy(surrogate(F.col("entity"), tried).alias("s")).agg(F.count("*").alias("n"), F.min("entity").alias("one"))
+            example = shared.filter("n > 1").first()
+            if not example:
                 return tried
-            attempt += 1
+        raise ValueError(f"{example.n} entities share a surrogate under {ATTEMPTS} keys, the first of them of {len(example.one)} characters")
     finally:
         entities.unpersist()
 
@@ -175,7 +208,10 @@ def replace_entities(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     return found.select(*[(replaced if c == text else F.col("row")[c]).alias(c) for c in df.columns])
 
 
-def document_surrogates_job(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
-    """Every document's text with personal data replaced.  Pass a secret ``key`` of your own."""
+def document_surrogates_job(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document's text with personal data replaced.
+
+    Pass a secret ``key`` of your own to get the same surrogates again.
+    """
     docs = load_table(spark, folder, "documents", spread_narrow=True).select("doc_id", "text")
     return replace_entities(docs, distinct_key(docs, key))

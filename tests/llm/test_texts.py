@@ -244,3 +244,35 @@ def test_empty_tables(spark):
         near_copies.copy_classes(empty), repeated_bytes.remove_repeats(empty), surrogates.replace_entities(empty, "k"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_languages_learned_from_texts_of_any_length(spark):
+    # Labelled texts made up for the test.
+    rows = [(i, "the cat and the dog are here", "en") for i in range(5)] + [(i, "der Hund und die Katze sind hier", "de") for i in range(5, 10)]
+    rows += [(10, "die Katze und der Hund", None), (11, None, "en"), (12, "", "fr"), (13, "123", None), (14, "the dog " * 20_000, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language.sample_texts(docs)
+    assert set(samples) == {"en", "de"}
+    got = {r.doc_id: r.lang_pred for r in language.classify(docs, samples).collect()}
+    assert [got[i] for i in (0, 5, 10, 11, 12, 13, 14)] == ["en", "de", "de", "und", "und", "und", "en"]
+    assert {(r.lang_pred, r.score) for r in language.classify(docs, {}).collect()} == {("und", 0.0)}
+
+
+def test_surrogates_with_leading_zeros_and_no_key(spark):
+    docs = frame(spark, ["10.0.0.1 10.0.0.01 10.0.0.1"])
+    old, new = docs.first().text.split(), surrogates.replace_entities(docs, surrogates.distinct_key(docs)).first().text.split()
+    assert new[0] == new[2] != old[0] and new[1] == old[1]  # an octet has no leading zero
+
+
+def test_numbers_that_are_not_personal_stay(spark):
+    # The first card and phone numbers are made up for the test; the other numbers are none.
+    texts = ["4539578763621486 calls (555) 123-4567 or 555-123-4567", "ISBN 978-3-16-148410-0, 2024-03-01, 1234567890123, 12,500.00, v1.2.3"]
+    new = [r.text for r in surrogates.replace_entities(frame(spark, texts), "k").orderBy("doc_id").collect()]
+    assert new[1] == texts[1]
+    assert all(a != b for a, b in zip(texts[0].split(), new[0].split()) if any(c.isdigit() for c in a))
+
+
+def test_known_names_are_exchanged_by_key():
+    names = {n for group in surrogates.GIVEN_NAMES.values() for n in group}
+    found = {tuple(sorted(surrogates.exchanged_names(str(key)).items())) for key in range(200)}
+    assert len(found) == 200 and all({b for _, b in f} == names and all(a != b for a, b in f) for f in found)
