@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, de-duplicate, decontaminate, pseudonymise, encode.
 
 Every stage takes all that the one before it kept.  Each but the last returns the columns it
-was given.  Set the environment variable SURROGATE_KEY to a secret of your own.
+was given.  Set the environment variable SURROGATE_KEY to a secret of your own, or surrogates
+differ from run to run.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data in the texts becomes surrogates; ``n_chars`` follows the new text."""
-    key = surrogates.distinct_key(docs, os.environ.get("SURROGATE_KEY", "change-me"))
+    key = surrogates.distinct_key(docs, os.environ.get("SURROGATE_KEY"))
     replaced = surrogates.replace_entities(docs, key)
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
