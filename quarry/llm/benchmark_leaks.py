@@ -2,12 +2,14 @@
 
 An edit spoils three of an item's 3-word windows at most, so a document that holds the item
 still has the others, close together.  Where it has enough of them, the item is aligned to the
-words around, with free start and end.
+words around, with free start and end.  Items too short for that have windows of two words or
+one, so none is missed, whatever its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +22,34 @@ from quarry.llm.batches import Memo
 from quarry.sources.tables import load_table
 
 MIN_SIMILARITY = 0.8
-MIN_WORDS = 5  # shorter items say too little to count as leaked
-EXACT_BELOW = 10  # items of fewer words must occur unchanged
+WINDOW = 3
 WORD = r"[\p{L}\p{N}]+"
 
 
 class Items:
-    """Benchmark items prepared for the search: word hashes, 3-word windows, sampled keys."""
+    """Benchmark items prepared for the search: word hashes and an index of their windows."""
 
     def __init__(self, texts: dict, min_similarity: float = MIN_SIMILARITY):
         self.words = regex.compile(WORD)
         self.hashes = Memo(lambda word: xxhash.xxh64_intdigest(word))
-        self.min_similarity = min_similarity
-        self.ids, self.items = [], []
-        for item, text in texts.items():
-            hashed = self.hash_words(text)
-            if len(hashed) >= MIN_WORDS:
-                self.ids.append(item)
-                self.items.append(hashed)
-        self.limits = [int((1 - min_similarity) * len(i) + 1e-9) if len(i) >= EXACT_BELOW else 0 for i in self.items]
-        # How many 3-word windows of an item the edits must leave.
-        self.least_shared = [max(1, len(i) - 2 - 3 * d) for i, d in zip(self.items, self.limits)]
+        hashed = {item: self.hash_words(text) for item, text in texts.items()}
+        self.ids, self.items = [i for i, words in hashed.items() if len(words)], [words for words in hashed.values() if len(words)]
+        self.limits = [int((1 - min_similarity) * len(i) + 1e-9) for i in self.items]
+        # The widest windows of which the edits leave at least one.
+        self.widths = [min(WINDOW, len(i) // (d + 1)) for i, d in zip(self.items, self.limits)]
+        self.least_shared = [len(i) - w + 1 - w * d for i, w, d in zip(self.items, self.widths, self.limits)]
         self.places = [(_places(i.tolist()), _places(i[::-1].tolist())) for i in self.items]
-        # All 3-word windows in order, each once for every item that has it.
-        triples = [np.unique(_triples(i)) for i in self.items]
-        joined = np.concatenate(triples) if triples else np.empty(0, np.uint64)
+        self.indexes = {width: self._index(width) for width in set(self.widths)}
+
+    def _index(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows in order, each once for every item that has it; their items; a quick test."""
+        owners = [n for n, w in enumerate(self.widths) if w == width]
+        windows = [np.unique(_windows(self.items[n], width)) for n in owners]
+        joined = np.concatenate(windows)
         order = np.argsort(joined, kind="stable")
-        self.triples, self.owners = joined[order], np.repeat(np.arange(len(triples)), [len(t) for t in triples])[order]
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[self.triples >> np.uint64(44)] = True
+        seen = np.zeros(1 << 20, bool)
+        seen[joined >> np.uint64(44)] = True
+        return joined[order], np.repeat(owners, list(map(len, windows)))[order], seen
 
     def hash_words(self, text: str | None) -> np.ndarray:
         self.hashes.trim()
@@ -57,23 +58,25 @@ class Items:
 
     def regions(self, doc: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Item, start and end of the parts of a document that may hold the item."""
-        if len(doc) < MIN_WORDS or not self.items:
-            return
-        triples = _triples(doc)
-        maybe = np.flatnonzero(self.seen[triples >> np.uint64(44)])
-        low, high = (np.searchsorted(self.triples, triples[maybe], side) for side in ("left", "right"))
+        for width, (known, owners, seen) in self.indexes.items():
+            if len(doc) >= width:
+                yield from self._regions(_windows(doc, width), width, known, owners, seen)
+
+    def _regions(self, windows: np.ndarray, width: int, known: np.ndarray, owners: np.ndarray, seen: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        maybe = np.flatnonzero(seen[windows >> np.uint64(44)])
+        low, high = (np.searchsorted(known, windows[maybe], side) for side in ("left", "right"))
         counts = high - low
         at = np.repeat(maybe, counts)
-        items = self.owners[np.arange(len(at)) - np.repeat(counts.cumsum() - counts, counts) + np.repeat(low, counts)]
+        items = owners[np.arange(len(at)) - np.repeat(counts.cumsum() - counts, counts) + np.repeat(low, counts)]
         order = np.argsort(items, kind="stable")
         at, items = at[order], items[order]
         for item in np.unique(items).tolist():
             hits = at[np.searchsorted(items, item) : np.searchsorted(items, item, "right")]
             reach, least = len(self.items[item]) + self.limits[item], self.least_shared[item]
             first, last = hits[: max(0, len(hits) - least + 1)], hits[least - 1 :]
-            close = last - first <= reach - 3
+            close = last - first <= reach - width
             start = end = None
-            for begin, stop in zip((last[close] + 3 - reach).clip(0).tolist(), (first[close] + reach).tolist()):
+            for begin, stop in zip((last[close] + width - reach).clip(0).tolist(), (first[close] + reach).tolist()):
                 if end is not None and begin > end:
                     yield item, start, end
                     start = None
@@ -136,8 +139,11 @@ def _distances(places: dict[int, int], length: int, words: list[int], free_start
         yield distance
 
 
-def _triples(words: np.ndarray) -> np.ndarray:
-    mixed = words[:-2] * np.uint64(0x9E3779B97F4A7C15) + words[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + words[2:]
+def _windows(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` neighbouring words."""
+    mixed = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for i in range(width):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + words[i : len(words) - width + 1 + i]
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -152,14 +158,18 @@ def find_leaks(
     first among equals.  Null and empty texts hold nothing and are not found.
 
     The benchmark goes to every executor, so its size is checked first: one of more than
-    ``max_benchmark_bytes`` must be searched for in parts.
+    ``max_benchmark_bytes`` is searched for in parts of about that size, one after the other.
     """
-    items = benchmark.filter("text is not null and item_id is not null").select("item_id", "text")
+    items = benchmark.filter("text is not null and item_id is not null").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; search for it in parts of {max_benchmark_bytes}")
-    # Copies of an item are looked for once each; an id that repeats keeps all its texts.
-    texts = {(row.item_id, n): row.text for n, row in enumerate(items.distinct().collect())}
+    parts = -(-size // max_benchmark_bytes) or 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return reduce(DataFrame.union, [_find_part(df, items.filter(part == n), min_similarity) for n in range(parts)])
+
+
+def _find_part(df: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    # An id that repeats keeps all its texts.
+    texts = {(row.item_id, n): row.text for n, row in enumerate(items.collect())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = Items(texts, min_similarity)

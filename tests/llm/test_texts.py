@@ -152,11 +152,16 @@ def test_benchmark_items_are_found_with_edits(spark):
     found = benchmark_leaks.find_leaks(frame(spark, [*docs, *clean, *ODD]), benchmark).collect()
     assert all(r.doc_id == r.item_id and r.similarity == pytest.approx(0.9) and r.first_word == 100 for r in found)
     assert len(found) >= 0.95 * len(items)
+    in_parts = benchmark_leaks.find_leaks(frame(spark, [*docs, *clean, *ODD]), benchmark, max_benchmark_bytes=5000)
+    assert Counter(in_parts.collect()) == Counter(found)
     none = benchmark_leaks.find_leaks(frame(spark, ODD), benchmark.limit(0))
     assert none.count() == 0
+    assert benchmark_leaks.find_leaks(frame(spark, []), benchmark).count() == 0
+    docs = frame(spark, [docs[0], docs[0], clean[0], None], [1, 1, 2, 3])
+    assert [r.doc_id for r in benchmark_leaks.drop_leaking(docs, benchmark).orderBy("doc_id").collect()] == [2, 3]
 
 
-@pytest.mark.parametrize("length", [10, 15, 40])
+@pytest.mark.parametrize("length", [1, 2, 5, 6, 9, 10, 15, 40])
 @pytest.mark.parametrize("edit", ["insert", "delete", "mixed"])
 def test_benchmark_items_are_found_at_the_limit(length, edit):
     rnd = random.Random(f"{length}{edit}")
@@ -170,8 +175,9 @@ def test_benchmark_items_are_found_at_the_limit(length, edit):
             words[place : place + (kind != "insert")] = [] if kind == "delete" else ["other"]
         docs.append(search.hash_words(" ".join([made_up(rnd.random(), 70), *words, made_up(rnd.random(), 50)])))
     found = list(search.search(docs))
+    found = found if length >= 10 else [f for f in found if f[0] == f[1]]  # short items also stand elsewhere
     assert [f[:2] for f in found] == [(i, i) for i in range(60)]
-    assert all(f[2] >= 0.8 - 1e-9 and abs(f[3] - 70) <= length // 5 for f in found)
+    assert all(f[2] >= 0.8 - 1e-9 and (abs(f[3] - 70) <= length // 5 or length < 10) for f in found)
 
 
 def test_alignment_matches_a_plain_table():
