@@ -28,7 +28,7 @@ MIN_SIMILARITY = 0.8
 # other in all of 48 keys with probability 0.0001.
 KEYS = 48
 # Documents of a crowded bucket are compared block against block.
-BLOCK = 1000
+BLOCK = 500
 BINS = 256
 
 
@@ -146,7 +146,7 @@ def copy_classes(df: DataFrame, text: str = "text", key: str = "doc_id", min_sim
     document is compared with a leader, the one that meets most others in all its buckets:
     an original is near its copies even where they are not near each other.  That joins most
     near copies with work that grows with the rows.  Then all documents that share a bucket
-    but no class are compared with each other.
+    but no class are compared with each other, in the one task that has their texts.
     """
     checkpoint_root(df.sparkSession)
     docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -185,9 +185,8 @@ def copy_classes(df: DataFrame, text: str = "text", key: str = "doc_id", min_sim
     )
     classes = connected_components(_near_pairs(led, docs, min_similarity), "a", "b").toDF("first", "component")
     classes = classes.checkpoint()
-    rest = _pairs_between_classes(entries, classes, firsts.select("first", "bins"), min_similarity)
-    rest = rest.join(led, ["a", "b"], "left_anti").checkpoint()
-    links = _near_pairs(rest, docs, min_similarity).union(classes)
+    groups = _groups_between_classes(entries, classes, firsts.select("first", "bins", "keys"), min_similarity).checkpoint()
+    links = _links_in_groups(groups, docs, min_similarity).union(classes)
     classes = connected_components(links, "a", "b").toDF("first", "component")
     named = firsts.select("digest", "first").join(classes, "first", "left")
     named = named.select("digest", F.coalesce("component", "first").alias("class_id"))
@@ -196,10 +195,14 @@ def copy_classes(df: DataFrame, text: str = "text", key: str = "doc_id", min_sim
     return found.select(F.col("id").alias(key), own.alias("class_id"))
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text for each of ``ids``."""
+    return docs.join(ids.distinct().toDF("id"), "id").dropDuplicates(["id"]).checkpoint()
+
+
 def _near_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """Those of ``pairs(a, b)`` whose texts are near copies."""
-    members = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-    texts = docs.join(members, "id").dropDuplicates(["id"]).checkpoint()
+    texts = _texts_of(pairs.select("a").union(pairs.select("b")), docs)
     both = (
         pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
         .select(F.struct("a", "b").alias("pair"), F.struct("text_a", "text_b").alias("texts"))
@@ -212,58 +215,65 @@ def _near_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> Dat
     return map_values(both, "texts", "near boolean", compare, "pair").filter("near").select("pair.a", "pair.b")
 
 
-def _pairs_between_classes(entries: DataFrame, classes: DataFrame, bins: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs ``a < b`` that share a bucket, are in two classes, and may be near copies.
-
-    A bucket of many documents is dealt out in pairs of blocks, so no task gets it whole.
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows in order of ``key``, in tables that cut no group of equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        if held and len(keys) and keys[0] != held[-1].column(key)[-1].as_py():
+            yield pa.Table.from_batches(held)
+            held = []
+        changes = np.flatnonzero(keys[1:] != keys[:-1])
+        if len(changes):
+            yield pa.Table.from_batches([*held, batch.slice(0, changes[-1] + 1)])
+            held, batch = [], batch.slice(changes[-1] + 1)
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _groups_between_classes(entries: DataFrame, classes: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
+    """``part, id, others``: with which ``others`` of its part a document must be compared.
+
+    These are the documents that share a bucket with it, are in another class and may be a
+    near copy.  A pair stands in one part only, at one of its two documents.  A bucket of many
+    documents is dealt out in pairs of blocks, so no task gets it whole.
     """
     named = entries.join(classes, "first", "left").withColumn("component", F.coalesce("component", "first"))
     mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     blocks = F.ceil(F.col("n") / BLOCK)
     rows = (
-        named.join(mixed.filter("low <> high").select("bucket"), "bucket").join(bins, "first")
+        named.join(mixed.filter("low <> high").select("bucket"), "bucket").join(known, "first")
         .withColumn("block", F.pmod(F.xxhash64("first"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select(
-            "bucket", (F.least("block", "other") * blocks + F.greatest("block", "other")).alias("part"),
+            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "bucket",
             (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"),
-            "first", "component", "n_words", "bins",
+            "first", "component", "n_words", "bins", "keys",
         )
-        .repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+        .repartition("part").sortWithinPartitions("part")
     )
     kind = entries.schema["first"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([held, table]).combine_chunks() if held else table
-            bucket, part = table["bucket"].to_numpy(), table["part"].to_numpy()
-            # The last group may go on in the next batch.
-            whole = np.flatnonzero((bucket != bucket[-1:]) | (part != part[-1:]))
-            end = whole[-1] + 1 if len(whole) else 0
-            held = table.slice(end)
-            yield from _compare_groups(table.slice(0, end), min_similarity)
-        if held:
-            yield from _compare_groups(held, min_similarity)
-
-    return rows.mapInArrow(run, f"a {kind}, b {kind}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        for table in _whole_groups(batches, "part"):
+            yield from _compare_groups(table, min_similarity)
+
+    return rows.mapInArrow(run, f"part long, id {kind}, others array<{kind}>")
 
 
 def _compare_groups(table: pa.Table, min_similarity: float) -> Iterator[pa.RecordBatch]:
-    """Row ``i`` with row ``i + distance``, for all groups at once, as far as the groups reach."""
-    if not table.num_rows:
-        return
-    table = table.combine_chunks()
-    bucket, part, left, right, n_words = (table[c].to_numpy() for c in ("bucket", "part", "left", "right", "n_words"))
-    component = table["component"].combine_chunks().dictionary_encode()
-    component = (component.combine_chunks() if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
+    """Row ``i`` with row ``i + distance``, for all parts at once, as far as the parts reach."""
+    part, bucket, left, right, n_words = (table[c].to_numpy() for c in ("part", "bucket", "left", "right", "n_words"))
+    component = pa.chunked_array([table["component"].combine_chunks()]).dictionary_encode().chunk(0).indices.to_numpy()
     bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
-    at, distance = np.arange(len(bucket)), 0
+    keys = np.array(table["keys"].to_pylist(), np.int64)
+    at, distance, pairs = np.arange(len(part)), 0, []
     while len(at):
         distance += 1
-        at = at[at + distance < len(bucket)]
-        at = at[(bucket[at] == bucket[at + distance]) & (part[at] == part[at + distance])]
+        at = at[at + distance < len(part)]
+        at = at[part[at] == part[at + distance]]
         to = at + distance
         longer = np.maximum(n_words[at], n_words[to])
         open_ = (component[at] != component[to]) & (left[at] & right[to] | right[at] & left[to])
@@ -271,9 +281,58 @@ def _compare_groups(table: pa.Table, min_similarity: float) -> Iterator[pa.Recor
         one, other = at[open_], to[open_]
         limits = ((1 - min_similarity) * longer[open_] + 1e-9).astype(np.int64)
         found = maybe_similar(bins[one], bins[other], limits)
-        if found.any():
-            ids = table["first"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(one[found])), ids.take(pa.array(other[found]))], names=["a", "b"])
+        one, other = one[found], other[found]
+        for start in range(0, len(one), 2048):
+            a, b = one[start : start + 2048], other[start : start + 2048]
+            here = _least_common(keys[a], keys[b]) == bucket[a]
+            pairs.append((a[here], b[here]))
+    one, other = (np.concatenate([p[i] for p in pairs]) for i in (0, 1)) if pairs else (at, at)
+    if len(one):
+        order = np.argsort(one, kind="stable")
+        one, other = one[order], other[order]
+        members = np.union1d(one, other)
+        ids, offsets = table["first"].combine_chunks(), np.append(np.searchsorted(one, members), len(one)).astype(np.int32)
+        others = pa.ListArray.from_arrays(pa.array(offsets), ids.take(pa.array(other)))
+        yield pa.RecordBatch.from_arrays([pa.array(part[members]), ids.take(pa.array(members)), others], names=["part", "id", "others"])
+
+
+def _least_common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each two rows of keys the least that both have: the bucket in which they are compared."""
+    common = (one[:, :, None] == other[:, None, :]).any(2)
+    return np.where(common, one, np.iinfo(np.int64).max).min(1)
+
+
+def _links_in_groups(groups: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """``a, b``: near copies that join the documents of each part, fewer than it has documents.
+
+    Every pair is compared unless others have joined its documents before.
+    """
+    kind = groups.schema["id"].dataType.simpleString()
+    rows = groups.join(_texts_of(groups.select("id"), docs), "id").select("part", "id", "others", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "part"):
+            words = {}
+            columns = [table[c].to_pylist() for c in ("part", "id", "others", "text")]
+            for part, id_, _, text in zip(*columns):
+                words[part, id_] = text.lower().split()
+            root, links = {key: key for key in words}, []
+
+            def top(key: tuple) -> tuple:
+                while root[key] != key:
+                    root[key] = key = root[root[key]]
+                return key
+
+            for part, id_, others, _ in zip(*columns):
+                for other in others:
+                    a, b = top((part, id_)), top((part, other))
+                    if a != b and similar(words[part, id_], words[part, other], min_similarity):
+                        root[a] = b
+                        links.append((id_, other))
+            kinds = table.schema.field("id").type
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], kinds) for i in (0, 1)], names=["a", "b"])
+
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def keep_first_of_class(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

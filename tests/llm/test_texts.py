@@ -133,8 +133,9 @@ def test_all_pairs_of_a_bucket_between_classes_are_candidates(spark, monkeypatch
     bins = near_copies.word_bins(np.arange(50, dtype=np.uint64))
     entries = spark.createDataFrame([(b, i, 50, 60) for b in (1, 2) for i in range(60)], "bucket long, first long, n_words int, n long")
     classes = spark.createDataFrame([(i, i // 20 * 20) for i in range(40)], "first long, component long")
-    known = spark.createDataFrame([(i, bytearray(bins)) for i in range(60)], "first long, bins binary")
-    got = [tuple(r) for r in near_copies._pairs_between_classes(entries, classes, known, 0.8).collect()]
+    known = spark.createDataFrame([(i, bytearray(bins), [2, 1, 2]) for i in range(60)], "first long, bins binary, keys array<long>")
+    rows = near_copies._groups_between_classes(entries, classes, known, 0.8).collect()
+    got = [(min(r.id, other), max(r.id, other)) for r in rows for other in r.others]
     assert sorted(got) == [(a, b) for a in range(60) for b in range(a + 1, 60) if a >= 40 or a // 20 != b // 20]
 
 
