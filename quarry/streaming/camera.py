@@ -97,6 +97,40 @@ def offset_report(stream: DataFrame, table: str, base_path: str, checkpoint: str
     return with_trigger(writer, trigger).start()
 
 
+MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
+
+
+def messages_from_offsets(feed: DataFrame, table: str, consumer_group: str = "camera-etl") -> DataFrame:
+    """Messages from the next offsets on that ``table`` holds for the group, each once.
+
+    A topic partition without a stored offset is read from its beginning.
+    """
+    messages = feed.select(*MESSAGE_COLUMNS)
+    if feed.sparkSession.catalog.tableExists(table):
+        stored = feed.sparkSession.table(table).where(F.col("consumer_group") == consumer_group)
+        stored = stored.select(F.col("topic").alias("__topic"), F.col("partition").alias("__partition"), "next_offset")
+        same = F.col("topic").eqNullSafe(F.col("__topic")) & F.col("partition").eqNullSafe(F.col("__partition"))
+        messages = messages.join(stored, same, "left").where("next_offset IS NULL OR offset >= next_offset").select(*MESSAGE_COLUMNS)
+    return messages.dropDuplicates(["topic", "partition", "offset"])
+
+
+def store_offsets(messages: DataFrame, table: str, base_path: str, consumer_group: str = "camera-etl") -> None:
+    """Make the offsets after those of ``messages`` the next ones of the group."""
+    following = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    merge_offsets(messages.sparkSession, following.select(F.lit(consumer_group).alias("consumer_group"), "topic", "partition", "next_offset"), table, base_path)
+
+
+def process_from_offsets(feed: DataFrame, run: int, out_path: str, table: str, base_path: str, consumer_group: str = "camera-etl") -> None:
+    """Write what is new in ``feed`` to the folder of ``run``, then store the next offsets.
+
+    A run that stopped in between is repeated under its number: it reads from the same
+    offsets and replaces its folder, so no message is lost or doubled.
+    """
+    path = f"{out_path}/run={run}"
+    messages_from_offsets(feed, table, consumer_group).write.mode("overwrite").parquet(path)
+    store_offsets(feed.sparkSession.read.parquet(path), table, base_path, consumer_group)
+
+
 # ---------------------------------------------------------------- runs over a table folder
 def _paths(spark, name):
     from quarry.session import work_path
