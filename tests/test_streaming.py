@@ -148,10 +148,33 @@ def test_late_rows_reach_the_ranking_of_their_window(spark, tmp_out):
         rows = [(str(base + ms), "p", "c", "u", ad) for ms, ad in batch]
         spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
         drain(ad_streams.sliding_top_ads(spark.readStream.schema(schema).parquet(src), counts, ckpt))
-    top = ad_streams.read_top_ads(spark, counts).where("window_start = timestamp'2024-03-01 00:00:00'").orderBy("position")
+    top = ad_streams.read_top_ads(spark, counts, input_ended=True).where("window_start = timestamp'2024-03-01 00:00:00'").orderBy("position")
     assert [(r.ad_id, r.clicks) for r in top.collect()] == [("b", 4), ("a", 2)]
 
 
+def test_windows_are_ranked_when_final_and_again_after_late_rows(spark, tmp_out):
+    src, out, ckpt = (os.path.join(tmp_out, d) for d in ("in", "out", "ckpt"))
+    schema = "ts string, province string, city string, user_id string, ad_id string"
+    base = 1709251200  # 2024-03-01 00:00:00 UTC
+
+    def load(*rows):
+        rows = [(str((base + second) * 1000), "p", "c", "u", ad) for second, ad in rows]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        drain(ad_streams.sliding_top_ads(spark.readStream.schema(schema).parquet(src), out, ckpt))
+        ranked = ad_streams.read_top_ads(spark, out).collect()
+        return {(int(r.window_start.timestamp()) - base, r.position): (r.ad_id, r.clicks) for r in ranked}
+
+    assert load((1, "a"), (2, "b"), (3, "a")) == {}  # more may come
+    assert load((75, "c")) == {(-20, 1): ("a", 2), (-20, 2): ("b", 1)}  # ends at 10 = 70 - 60
+    late = load((4, "b"), (5, "b"), (25, "b"))
+    assert late == {(-20, 1): ("b", 3), (-20, 2): ("a", 2)}
+    closed = load((200, None), (130, "c"))  # windows that end by 70 = 130 - 60 are final
+    early = {(start, place): top for start in (-20, -10) for place, top in ((1, ("b", 3)), (2, ("a", 2)))}
+    assert closed == early | {(0, 1): ("b", 4), (0, 2): ("a", 2), (10, 1): ("b", 1), (20, 1): ("b", 1)}
+    ended = ad_streams.read_top_ads(spark, out, input_ended=True)
+    assert ended.count() == len(closed) + 6  # three windows hold the record at 75, three the one at 130
+
+
 def test_table_stored_as_several_files_streams_like_one_file(spark, tmp_out, small_dir):
     from quarry.sources.tables import load_stream, load_table
 
@@ -211,3 +234,23 @@ def test_per_batch_ad_join_counts_within_each_batch(spark, tmp_out):
         (0, "0", "7", 2), (0, "1", "7", 2), (0, "2", "8", 1), (0, "3", None, 2), (0, "4", None, 2),
         (1, "0", "7", 1), (1, "1", "8", 2), (1, "2", "8", 2),
     ]
+
+
+def test_visits_are_corrected_by_late_rows_across_days_and_restarts(spark, tmp_out):
+    from quarry.streaming.stations import live_station_visits, read_visits
+
+    src, out, ckpt = (os.path.join(tmp_out, d) for d in ("in", "out", "ckpt"))
+    schema = "phone string, time string, station_id string, status string"
+
+    def load(*rows):
+        spark.createDataFrame([("p", time, "s", status) for time, status in rows], schema).coalesce(1) \
+            .write.mode("append").parquet(src)
+        for _ in range(2):  # the second run finds nothing new
+            drain(live_station_visits(spark.readStream.schema(schema).parquet(src), out, ckpt))
+        return sorted((r.enter_time.strftime("%d %H:%M"), r.seconds) for r in read_visits(spark, out).collect())
+
+    assert load(("20240301100000", "1"), ("20240301100000", "1"), ("20240301100000", "9"), ("2024", "0")) == [("01 10:00", None)]
+    assert load(("20240303100000", "0")) == [("01 10:00", 2 * 86400)]
+    assert load(("20240302100000", "1")) == [("02 10:00", 86400)]  # the first enter is no visit any more
+    # Entering and leaving in one second is a visit; the enter of the day before is none any more.
+    assert load(("20240301101000", "0"), ("20240303100000", "1")) == [("01 10:00", 600), ("03 10:00", 0)]
