@@ -125,6 +125,17 @@ def frequency_map(df: DataFrame, keys: list[str], item: str, name: str = "counts
     return pairs.groupBy(*keys).agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name))
 
 
+def merge_frequency_maps(maps: DataFrame, keys: list[str], name: str = "counts") -> DataFrame:
+    """One map per group from several, such as the stored maps of single days: counts are added up.
+
+    Merging gives what :func:`frequency_map` gives for all the rows behind the maps, without
+    reading them.
+    """
+    entries = maps.select(*keys, F.explode_outer(name).alias("key", "value")).groupBy(*keys, "key").agg(F.sum("value").alias("value"))
+    entry = F.when(F.col("key").isNotNull(), F.struct("key", "value"))
+    return entries.groupBy(*keys).agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name))
+
+
 def repeat_list_by_key(df: DataFrame, keys: list[str], item: str, name: str) -> DataFrame:
     """Per group, every ``item`` value of its rows (repeats kept) in ascending order.
 

@@ -137,6 +137,38 @@ def find_overlaps(ranges: DataFrame, id_col: str, lo: str, hi: str, bin_width: i
     )
 
 
+def join_latest(left: DataFrame, right: DataFrame, keys: tuple[str, str], times: tuple[str, str], order: list[str],
+                name: str, chunk: int = 3600) -> DataFrame:
+    """Each ``left`` row with the latest ``right`` row of the same key at or before its time.
+
+    ``keys`` and ``times`` (whole numbers) name the columns of the left and the right side.
+    Among right rows of one time the greatest in ``order`` counts.  The new column ``name`` is a
+    struct of the right time and ``order``, null without a match; left rows with a null key or
+    time have none.
+
+    Both sides are sorted together in chunks of ``chunk`` time units of a key, and a chunk
+    takes over the latest row of those before it, so neither side is multiplied and a key with
+    a large share of the rows is spread over many tasks.
+    """
+    from pyspark.sql import Window
+
+    row = F.struct(*[F.col(f"`{c}`") for c in left.columns])
+    usable = F.col(keys[0]).isNotNull() & F.col(times[0]).isNotNull()
+    kind = right.select(F.struct(times[1], *order).alias("s")).schema["s"].dataType
+    asked = left.where(usable).select(F.col(keys[0]).alias("k"), F.col(times[0]).alias("t"), row.alias("row"), F.lit(None).cast(kind).alias("seen"))
+    seen = right.where(F.col(keys[1]).isNotNull() & F.col(times[1]).isNotNull()).select(
+        F.col(keys[1]).alias("k"), F.col(times[1]).alias("t"), F.lit(None).cast(asked.schema["row"].dataType).alias("row"),
+        F.struct(times[1], *order).alias("seen"),
+    )
+    both = asked.union(seen).withColumn("c", F.floor(F.col("t") / chunk))
+    so_far = Window.partitionBy("k", "c").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("k").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
+    here = both.withColumn("here", F.max("seen").over(so_far)).where("row is not null")
+    chunks = both.groupBy("k", "c").agg(F.max("seen").alias("top")).select("k", "c", F.max("top").over(earlier).alias("before"))
+    found = here.join(chunks, ["k", "c"]).select("row.*", F.coalesce("here", "before").alias(name))
+    return found.union(left.where(~usable).select("*", F.lit(None).cast(kind).alias(name)))
+
+
 def zip_by_position(left: DataFrame, left_order: list, right: DataFrame, right_order: list,
                     right_prefix: str = "r_") -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.

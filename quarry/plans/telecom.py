@@ -384,8 +384,8 @@ def station_rejects(station_log: DataFrame) -> DataFrame:
     return v.where(~F.coalesce(F.col("__ok"), F.lit(False))).select(*station_log.columns, reason.alias("reason"))
 
 
-def dwell_time(station_log: DataFrame, stations: DataFrame) -> DataFrame:
-    """Seconds each phone spent at each station, with visits, unpaired events and coordinates.
+def paired_station_events(station_log: DataFrame) -> DataFrame:
+    """Valid events with the next one of their phone and station in ``__n``; ``__visit`` marks visits.
 
     Per (phone, station) events are ordered by time, enters before exits at equal
     times; identical rows count once.  An enter directly followed by an exit is a
@@ -408,10 +408,14 @@ def dwell_time(station_log: DataFrame, stations: DataFrame) -> DataFrame:
     )
     paired = next_value_chunked(unique, ["phone", "station_id"], F.col("__minute"), ["time", "__exit_last"],
                                 "__ev", "__n")
-    paired = paired.withColumn(
+    return paired.withColumn(
         "__visit", (F.col("status") == "1") & F.coalesce(F.col("__n")["status"] == "0", F.lit(False))
     )
-    per = paired.groupBy("phone", "station_id").agg(
+
+
+def dwell_time(station_log: DataFrame, stations: DataFrame) -> DataFrame:
+    """Seconds each phone spent at each station, with visits, unpaired events and coordinates."""
+    per = paired_station_events(station_log).groupBy("phone", "station_id").agg(
         F.coalesce(F.sum(F.when(F.col("__visit"), F.col("__n")["secs"] - F.col("secs"))), F.lit(0))
         .cast("long").alias("dwell_seconds"),
         F.count_if("__visit").alias("visits"),

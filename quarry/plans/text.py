@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens, words
 from quarry.operators.layout import initial_bucket, write_routed
-from quarry.operators.ordering import top_k
+from quarry.operators.ordering import top_k, top_n_per_group
 from quarry.sources.files import scan_text, write_lines
 from quarry.sources.tables import load_table
 
@@ -102,6 +102,40 @@ SELECT 'top', word, CAST(n AS BIGINT) FROM c WHERE n = (SELECT max(n) FROM c)
 """
 
 
+def document_keywords(documents: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` words of each document that are frequent in it and rare in the others.
+
+    A word's score is its count in the document times the logarithm of the number of documents
+    with words over the number of those that have this word.  A word that every document has
+    scores 0 and is left out.
+    """
+    counts = (
+        documents.select("doc_id", F.explode(tokens(F.col("text"))).alias("word"))
+        .groupBy("doc_id", "word").agg(F.count("*").alias("tf"))
+    )
+    spread_of_words = counts.groupBy("word").agg(F.count("*").alias("df"))
+    with_words = documents.where(F.size(tokens(F.col("text"))) > 0).select(F.count_distinct("doc_id")).scalar()
+    score = F.round(F.col("tf") * F.ln(with_words / F.col("df")), 6)
+    scored = counts.join(spread_of_words, "word").withColumn("score", score).where("score > 0")
+    best = top_n_per_group(scored, ["doc_id"], [F.col("score").desc(), F.col("word")], n)
+    return best.select("doc_id", "position", "word", "tf", "score")
+
+
+def document_keywords_job(spark, data_dir):
+    return document_keywords(load_table(spark, data_dir, "documents", spread_narrow=True))
+
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH t AS (SELECT doc_id, unnest(regexp_split_to_array(text, '[\n ,.#/<>:\[\]()\-"+`]')) AS word FROM documents
+           WHERE text IS NOT NULL),
+c AS (SELECT doc_id, word, count(*) AS tf FROM t WHERE word <> '' GROUP BY ALL),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+s AS (SELECT doc_id, word, tf, round(tf * ln((SELECT count(DISTINCT doc_id) FROM c) / df), 6) AS score FROM c JOIN d USING (word)),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS position FROM s WHERE score > 0)
+SELECT doc_id, CAST(position AS INTEGER) AS position, word, CAST(tf AS BIGINT) AS tf, score FROM r WHERE position <= 5
+"""
+
+
 def watchlist_hits(lines: DataFrame, watch_list: list[str] | None = None, text_col: str = "value") -> DataFrame:
     """Watch-list words found in the texts, with their number of occurrences.
 

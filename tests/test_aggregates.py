@@ -92,3 +92,14 @@ def test_frequency_map_and_repeat_lists(spark):
     assert maps == {1: {"a": 2}, 2: {}}
     lists = {r["u"]: r["items"] for r in repeat_list_by_key(df, ["u"], "t", "items").collect()}
     assert lists == {1: [None, "a", "a"], 2: [None]}
+
+
+def test_merged_frequency_maps_equal_one_pass_over_all_days(spark):
+    from quarry.operators.aggregates import frequency_map, merge_frequency_maps
+
+    rows = [(1, "a", "u"), (1, "a", "u"), (1, None, "v"), (2, "a", "u"), (2, "b", "u"), (2, None, "w"), (3, "c", None), (3, "b", "v")]
+    df = spark.createDataFrame(rows, "day int, item string, user string")
+    daily = frequency_map(df, ["day", "user"], "item")
+    merged = {r.user: r.counts for r in merge_frequency_maps(daily, ["user"]).collect()}
+    assert merged == {r.user: r.counts for r in frequency_map(df, ["user"], "item").collect()}
+    assert merged == {"u": {"a": 3, "b": 1}, "v": {"b": 1}, "w": {}, None: {"c": 1}}

@@ -135,3 +135,16 @@ def test_jdbc_ranged_read_returns_each_row_once(spark):
     for slices in (1, 3, 7):
         got = [r["k"] for r in scan_jdbc_ranged(spark, url, table, "k", 10, 50, slices, driver=DERBY_DRIVER).collect()]
         assert sorted(got) == list(range(10, 51))
+
+
+def test_each_place_gets_a_partition_of_its_own(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from quarry.operators.layout import place_by_rule
+
+    df = spark.range(1000).withColumn("place", F.when(F.col("id") < 900, 3).otherwise(F.col("id") % 3))
+    found = place_by_rule(df, F.col("place"), 5).select("place", F.spark_partition_id().alias("at")).distinct().collect()
+    assert sorted((r["place"], r["at"]) for r in found) == [(i, i) for i in range(4)]
+    with pytest.raises(Exception, match="place is not one of"):
+        place_by_rule(df, F.col("place") + 2, 5).count()
