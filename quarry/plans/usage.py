@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import arg_extrema, describe_column
+from quarry.operators.resampling import mean_intervals
 from quarry.operators.windows import moving_avg_chunked, quantile_part, running_sum_chunked
 from quarry.sources.tables import load_table
 
@@ -147,6 +148,11 @@ SELECT * FROM (VALUES
 """
 
 
+def usage_mean_intervals_job(spark, data_dir):
+    """Mean duration per product with its 95 percent interval from 500 resamplings."""
+    return mean_intervals(_usage(spark, data_dir), "product_code", "duration")
+
+
 def usage_extremes(usage: DataFrame) -> DataFrame:
     """Per product: longest and shortest duration and the earliest date of each."""
     out = arg_extrema(usage, ["product_code"], "duration", "event_date")
