@@ -11,8 +11,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle
 
@@ -22,18 +21,21 @@ Rule = Callable[[list[int], int | None], Iterable[tuple[int, int | None]]]
 
 class _History(StatefulProcessor):
     def __init__(self, rule: Rule, keys: list[str]):
-        self.rule, self.keys = rule, keys
+        self.rule, self.row = rule, Row(*keys, "start", "value", "holds")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.known = handle.getValueState("known", "stretches array<long>")
         self.stretches = handle.getMapState("stretches", "stretch long", "events array<long>")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         new: dict[int, set[int]] = {}
-        for frame in rows:
-            for stretch, event in zip(frame["stretch"].tolist(), frame["event"].tolist()):
-                new.setdefault(stretch, set()).add(event)
-        before = sorted(k[0] for k in self.stretches.keys())
+        for row in rows:
+            new.setdefault(row["stretch"], set()).add(row["event"])
+        known = self.known.get()
+        before = list(known[0]) if known else []
         after = sorted({*before, *new})
+        if len(after) > len(before):
+            self.known.update((after,))
         # A stretch's last result may depend on the first event of the next one.
         touched = {*new, *(after[i - 1] for i in map(after.index, new) if i)}
         stored: dict[int, list[int]] = {}
@@ -49,11 +51,12 @@ class _History(StatefulProcessor):
             if stretch not in before or len(events) > len(old_events(stretch)):
                 self.stretches.updateValue((stretch,), (events,))
         now = self._results(after, touched, lambda s: merged[s] if s in merged else old_events(s))
-        out = [(*key, start, value, True) for start, value in now.items() if start not in old or old[start] != value]
-        out += [(*key, start, None, False) for start in old if start not in now]
-        if out:
-            frame = pd.DataFrame(out, columns=[*self.keys, "start", "value", "holds"])
-            yield frame.astype({"start": "int64", "value": "Int64"})
+        for start, value in now.items():
+            if start not in old or old[start] != value:
+                yield self.row(*key, start, value, True)
+        for start in old:
+            if start not in now:
+                yield self.row(*key, start, None, False)
 
     def _results(self, order: list[int], touched: set[int], events: Callable[[int], list[int]]) -> dict[int, int | None]:
         found: dict[int, int | None] = {}
@@ -79,7 +82,7 @@ def results_of_history(events: DataFrame, keys: list[str], rule: Rule) -> DataFr
     start that has no result any more.
     """
     schema = ", ".join(f"{k} string" for k in keys) + ", start long, value long, holds boolean"
-    return events.select(*keys, "stretch", "event").groupBy(*keys).transformWithStateInPandas(
+    return events.select(*keys, "stretch", "event").groupBy(*keys).transformWithState(
         statefulProcessor=_History(rule, keys), outputStructType=schema, outputMode="Update", timeMode="None"
     )
 
