@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.records import movie_genres, parse_movie_lines
+from quarry.operators.layout import cluster_by_size
 from quarry.operators.ordering import top_n_per_group
 from quarry.sources.tables import load_table
 
@@ -98,23 +99,52 @@ WHERE position <= 3
 """
 
 
-def liked_together(likes: DataFrame, block: int = 256) -> DataFrame:
+def liked_together(likes: DataFrame, block: int = 256, first: int | None = None) -> DataFrame:
     """``movie, other_movie, shared``: how many users have both, for ``movie < other_movie``.
 
     ``likes(uid, movie)`` has distinct rows.  A user's movies are dealt out in blocks of about
     ``block``, and each two blocks of a user meet in a row of their own, so a user with very
-    many movies is spread over many tasks.  Pairs are counted before they are shuffled.
+    many movies is spread over many tasks.
+
+    With ``first``, pairs may be missing that are not among the ``first`` of either movie (by
+    ``shared``, then title); the counts given are exact.  That spares most pairs of very active
+    users: a user who is one of the two most active fans of both movies is not paired up but
+    counted by comparing these fans.  Pairs with no other user in common are then needed only
+    for the first titles that have the same fans.
     """
-    sizes = likes.groupBy("uid").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    dealt = likes.join(sizes, "uid").withColumn("block", F.pmod(F.xxhash64("movie"), "blocks"))
-    lists = dealt.groupBy("uid", "block").agg(F.collect_list("movie").alias("movies"))
-    others = lists.select("uid", F.col("block").alias("other_block"), F.col("movies").alias("others"))
+    if first is None:
+        marked = likes.withColumn("fans", F.slice(F.array("uid"), 1, 0))
+    else:
+        active = likes.join(likes.groupBy("uid").agg(F.count("*").alias("size")), "uid")
+        fans = top_n_per_group(active, ["movie"], [F.col("size").desc(), F.col("uid")], 2).groupBy("movie").agg(
+            F.sort_array(F.collect_list("uid")).alias("fans"))
+        marked = likes.join(fans, "movie")
+    marked = marked.withColumn("fan", F.expr("array_contains(fans, uid)"))
+    sizes = marked.groupBy("uid", "fan").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    dealt = marked.join(sizes, ["uid", "fan"]).withColumn("block", F.pmod(F.xxhash64("movie"), "blocks"))
+    lists = dealt.groupBy("uid", "fan", "block").agg(F.collect_list(F.struct("movie", "fans")).alias("movies"))
+    others = lists.where("not fan").select("uid", F.col("block").alias("other_block"), F.col("movies").alias("others"))
+    met = lists.join(others, "uid").where("fan or block <= other_block")
+    rows = met.agg(F.sum(F.size("movies").cast("long") * F.size("others"))).first()[0] or 0
     pairs = (
-        lists.join(others, "uid").where("block <= other_block")
-        .select("others", (F.col("block") == F.col("other_block")).alias("same"), F.explode("movies").alias("a"))
-        .select("a", "same", F.explode("others").alias("b")).where("a <> b and (not same or a < b)")
+        cluster_by_size(met, rows, "uid", "fan", "block", "other_block")
+        .select("others", F.expr("not fan and block = other_block").alias("same"), F.explode("movies").alias("a"))
+        .select("a", "same", F.explode("others").alias("b")).where("not same or a.movie < b.movie")
+        .select("a", "b", F.lit(1).alias("users"))
+    )
+    if first is not None:
+        # A group has the movies with one fan, or with both fans, in common.
+        groups = F.array_distinct(F.concat(F.transform("fans", lambda u: F.array(u)), F.array("fans")))
+        grouped = fans.select(F.struct("movie", "fans").alias("a"), F.explode(groups).alias("group"))
+        heads = top_n_per_group(grouped, ["group"], [F.col("a.movie")], first + 1).select("group", F.col("a").alias("b"))
+        pairs = pairs.unionByName(grouped.join(heads, "group").where("a.movie <> b.movie").select("a", "b", F.lit(0).alias("users")))
+    common = " + ".join(f"coalesce(cast(array_contains(b.fans, get(a.fans, {i})) as int), 0)" for i in range(2))
+    flat = pairs.select(
+        F.least("a.movie", "b.movie").alias("movie"), F.greatest("a.movie", "b.movie").alias("other_movie"),
+        "users", F.expr(common).alias("fans"),
     )
-    return pairs.groupBy(F.least("a", "b").alias("movie"), F.greatest("a", "b").alias("other_movie")).agg(F.count("*").alias("shared"))
+    return cluster_by_size(flat, rows, "movie", "other_movie").groupBy("movie", "other_movie").agg(
+        (F.sum("users") + F.max("fans")).alias("shared"))
 
 
 def similar_movies(ratings: DataFrame, min_rate: int = 4, n: int = 5, block: int = 256) -> DataFrame:
@@ -123,7 +153,7 @@ def similar_movies(ratings: DataFrame, min_rate: int = 4, n: int = 5, block: int
     A user likes a movie that they rated ``min_rate`` or better at least once.
     """
     likes = ratings.where((F.col("rate") >= min_rate) & F.col("uid").isNotNull() & F.col("movie").isNotNull())
-    counts = liked_together(likes.select("uid", "movie").distinct(), block)
+    counts = liked_together(likes.select("uid", "movie").distinct(), block, n)
     # Both directions of a pair come from one pass over the counts.
     sides = F.array(F.struct("movie", "other_movie"), F.struct(F.col("other_movie").alias("movie"), F.col("movie").alias("other_movie")))
     both = counts.select(F.explode(sides).alias("side"), "shared").select("side.*", "shared")
