@@ -7,11 +7,11 @@ processed whole, never truncated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens, words
-from quarry.operators.layout import initial_bucket, write_routed
+from quarry.operators.layout import cluster_by_size, initial_bucket, write_routed
 from quarry.operators.ordering import top_k, top_n_per_group
 from quarry.sources.files import scan_text, write_lines
 from quarry.sources.tables import load_table
@@ -102,21 +102,31 @@ SELECT 'top', word, CAST(n AS BIGINT) FROM c WHERE n = (SELECT max(n) FROM c)
 """
 
 
-def document_keywords(documents: DataFrame, n: int = 5) -> DataFrame:
+def document_keywords(documents: DataFrame, n: int = 5, known: int = 100_000) -> DataFrame:
     """The ``n`` words of each document that are frequent in it and rare in the others.
 
     A word's score is its count in the document times the logarithm of the number of documents
     with words over the number of those that have this word.  A word that every document has
     scores 0 and is left out.
+
+    Texts are brought together by document once, and their words are counted there.  The
+    ``known`` most widespread words, which make up most of a text, are scored in place, and only
+    a document's best ``n`` of them go on, with all its rarer words, to be ranked together.
     """
+    found = F.size(tokens(F.col("text")))
+    with_words, words_in_all = documents.where(found > 0).agg(F.count_distinct("doc_id"), F.sum(found)).first()
     counts = (
-        documents.select("doc_id", F.explode(tokens(F.col("text"))).alias("word"))
+        cluster_by_size(documents.select("doc_id", "text"), words_in_all or 0, "doc_id")
+        .select("doc_id", F.explode(tokens(F.col("text"))).alias("word"))
         .groupBy("doc_id", "word").agg(F.count("*").alias("tf"))
     )
     spread_of_words = counts.groupBy("word").agg(F.count("*").alias("df"))
-    with_words = documents.where(F.size(tokens(F.col("text"))) > 0).select(F.count_distinct("doc_id")).scalar()
-    score = F.round(F.col("tf") * F.ln(with_words / F.col("df")), 6)
-    scored = counts.join(spread_of_words, "word").withColumn("score", score).where("score > 0")
+    score = F.round(F.col("tf") * F.ln(F.lit(with_words) / F.col("df")), 6)
+    widespread = F.broadcast(top_k(spread_of_words, [F.col("df").desc(), F.col("word")], known, None))
+    in_place = counts.join(widespread, "word", "left").withColumn("rare", F.col("df").isNull()).withColumn("score", score)
+    order = Window.partitionBy("doc_id").orderBy("rare", F.col("score").desc(), "word")
+    going_on = in_place.withColumn("place", F.row_number().over(order)).where(F.col("rare") | (F.col("place") <= n))
+    scored = going_on.select("doc_id", "word", "tf").join(spread_of_words, "word").withColumn("score", score).where("score > 0")
     best = top_n_per_group(scored, ["doc_id"], [F.col("score").desc(), F.col("word")], n)
     return best.select("doc_id", "position", "word", "tf", "score")
 
