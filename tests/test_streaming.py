@@ -254,3 +254,20 @@ def test_visits_are_corrected_by_late_rows_across_days_and_restarts(spark, tmp_o
     assert load(("20240302100000", "1")) == [("02 10:00", 86400)]  # the first enter is no visit any more
     # Entering and leaving in one second is a visit; the enter of the day before is none any more.
     assert load(("20240301101000", "0"), ("20240303100000", "1")) == [("01 10:00", 600), ("03 10:00", 0)]
+
+
+def test_stations_of_one_phone_share_their_state(spark, tmp_out):
+    from quarry.streaming.stations import live_station_visits, read_visits
+
+    src, out, ckpt = (os.path.join(tmp_out, d) for d in ("in", "out", "ckpt"))
+    schema = "phone string, time string, station_id string, status string"
+    stations = [None, *(f"s{i}" for i in range(19))]
+    for hour, status in ((10, "1"), (11, "0")):
+        rows = [(phone, f"20240301{hour}0000", station, status) for phone in ("p", "q") for station in stations]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        query = drain(live_station_visits(spark.readStream.schema(schema).parquet(src), out, ckpt))
+        seconds = None if status == "1" else 3600
+        assert {tuple(r) for r in read_visits(spark, out).select("phone", "station_id", "seconds").collect()} == {
+            (phone, station, seconds) for phone in ("p", "q") for station in stations}
+    # One day of each phone and station, and one list of known days for each phone.
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 2 * 20 + 2
